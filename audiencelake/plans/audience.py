@@ -81,3 +81,84 @@ site_stat = _stat("site_stat")
 snapshot_stat = _stat("snapshot_stat")
 gender_stat = _stat("gender_stat")
 yob_stat = _stat("yob_stat")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what each query returns, written straight from the stat-row rules.
+
+STAT_ROWS_SQL = """
+WITH
+country_stat AS (
+  SELECT dmpId, e.key AS country, e.value AS seen, countrySeenTime[e.key] AS seenTime
+  FROM (SELECT dmpId, unnest(map_entries(countries)) AS e, countrySeenTime FROM lifetime_profiles)
+  WHERE map_contains(countrySeenTime, e.key)),
+city_stat AS (
+  SELECT dmpId, e.key AS city, e.value AS seen, citySeenTime[e.key] AS seenTime
+  FROM (SELECT dmpId, unnest(map_entries(cities)) AS e, citySeenTime FROM lifetime_profiles)
+  WHERE map_contains(citySeenTime, e.key)),
+keyword_stat AS (
+  SELECT dmpId, e.key AS keyword, e.value AS seen, keywordSeenTime[e.key] AS seenTime
+  FROM (SELECT dmpId, unnest(map_entries(keywords)) AS e, keywordSeenTime FROM lifetime_profiles)
+  WHERE map_contains(keywordSeenTime, e.key)),
+site_stat AS (
+  SELECT dmpId, e.key AS siteId, e.value AS seen, siteSeenTime[e.key] AS seenTime
+  FROM (SELECT dmpId, unnest(map_entries(siteIds)) AS e, siteSeenTime FROM lifetime_profiles)
+  WHERE map_contains(siteSeenTime, e.key)),
+snapshot_stat AS (SELECT dmpId, pageViews, firstSeen, lastSeen FROM lifetime_profiles),
+gender_stat AS (
+  SELECT dmpId, e.key AS gender, e.value AS seen
+  FROM (SELECT dmpId, unnest(map_entries(genders)) AS e FROM lifetime_profiles)),
+yob_stat AS (
+  SELECT dmpId, e.key AS yob, e.value AS seen
+  FROM (SELECT dmpId, unnest(map_entries(yobs)) AS e FROM lifetime_profiles))
+"""
+
+COUNTRY_STAT_SQL = STAT_ROWS_SQL + "SELECT * FROM country_stat"
+CITY_STAT_SQL = STAT_ROWS_SQL + "SELECT * FROM city_stat"
+KEYWORD_STAT_SQL = STAT_ROWS_SQL + "SELECT * FROM keyword_stat"
+SITE_STAT_SQL = STAT_ROWS_SQL + "SELECT * FROM site_stat"
+SNAPSHOT_STAT_SQL = STAT_ROWS_SQL + "SELECT * FROM snapshot_stat"
+GENDER_STAT_SQL = STAT_ROWS_SQL + "SELECT * FROM gender_stat"
+YOB_STAT_SQL = STAT_ROWS_SQL + "SELECT * FROM yob_stat"
+
+SEGMENT_MEMBERS_SQL = STAT_ROWS_SQL + """
+SELECT DISTINCT s.dmpId FROM site_stat s
+WHERE s.siteId = 37 AND s.seenTime >= 20420 - 30
+  AND s.dmpId IN (SELECT dmpId FROM country_stat WHERE country = 'LT')
+  AND s.dmpId IN (SELECT dmpId FROM gender_stat WHERE gender = 2)
+"""
+
+SEGMENT_SIZE_SQL = "SELECT CAST(count(*) AS BIGINT) AS users FROM (" + SEGMENT_MEMBERS_SQL + ")"
+
+TOP_SITES_SQL = STAT_ROWS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY seen DESC, siteId) AS INTEGER) AS rank, siteId, seen FROM (
+  SELECT siteId, CAST(sum(seen) AS BIGINT) AS seen FROM site_stat WHERE seenTime >= 20420 - 30 GROUP BY siteId
+  ORDER BY seen DESC, siteId LIMIT 10)
+"""
+
+TOP_KEYWORDS_SQL = STAT_ROWS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY seen DESC, keyword) AS INTEGER) AS rank, keyword, seen FROM (
+  SELECT keyword, CAST(sum(seen) AS BIGINT) AS seen FROM keyword_stat WHERE seenTime >= 20420 - 30 GROUP BY keyword
+  ORDER BY seen DESC, keyword LIMIT 10)
+"""
+
+NON_VISITOR_MEMBERS_SQL = STAT_ROWS_SQL + """
+SELECT DISTINCT dmpId FROM site_stat WHERE seenTime >= 20420 - 14
+  AND dmpId NOT IN (SELECT dmpId FROM site_stat WHERE siteId = 13)
+"""
+
+NON_VISITORS_NEVER_SQL = "SELECT CAST(count(*) AS BIGINT) AS users FROM (" + NON_VISITOR_MEMBERS_SQL + ")"
+
+NON_VISITORS_WINDOW_SQL = STAT_ROWS_SQL + """
+SELECT CAST(count(DISTINCT dmpId) AS BIGINT) AS users FROM lifetime_profiles
+WHERE dmpId NOT IN (SELECT dmpId FROM site_stat WHERE siteId = 13 AND seenTime >= 20420 - 14)
+"""
+
+SEGMENT_SIZE_BATCH_SQL = STAT_ROWS_SQL + """
+SELECT r.request_id, CAST(count(DISTINCT s.dmpId) AS BIGINT) AS users
+FROM segment_requests r
+LEFT JOIN site_stat s ON s.siteId = r.siteId AND s.seenTime >= r.as_of_day - r.lookback_days
+  AND EXISTS (SELECT 1 FROM country_stat c WHERE c.dmpId = s.dmpId AND c.country = r.country)
+  AND EXISTS (SELECT 1 FROM gender_stat g WHERE g.dmpId = s.dmpId AND g.gender = r.gender)
+GROUP BY r.request_id
+"""
