@@ -18,3 +18,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer partitions than the cluster's parallelism.
+
+    A table stored as one large file (or one Parquet row group) is read by a
+    single task, which then also does all the map-side work (explode, partial
+    aggregation). Such an input is hash-partitioned on all its columns to the
+    default parallelism, which needs no sort and spreads even a single hot key
+    whose rows differ in other columns; an input that already scans in
+    parallel is left as it is, so large tables pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(c) for c in df.columns])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from audiencelake.functions.sizing import spread
 from audiencelake.schema import DAILY_PROFILE_SCHEMA, PROFILE_SCHEMA
 
 
@@ -17,7 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_visit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "visit_log")
+    """Visit records, spread over the cluster when the table scans as few partitions."""
+    return spread(read_table(spark, data_dir, "visit_log"))
+
+
+def read_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "visit_lines"))
 
 
 def read_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +32,9 @@ def read_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DAILY_PROFILE_SCHEMA).parquet(table_path(data_dir, "daily_profiles"))
+
+
+def read_profiles_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A profile table spread over the cluster, for jobs that explode every map."""
+    schema = DAILY_PROFILE_SCHEMA if name == "daily_profiles" else PROFILE_SCHEMA
+    return spread(spark.read.schema(schema).parquet(table_path(data_dir, name)))
