@@ -156,3 +156,44 @@ def user_recency_buckets(lifetime: DataFrame, as_of_day: int) -> DataFrame:
         band = F.when(age <= upper, F.lit(name)).otherwise(band)
     last = lifetime.groupBy("dmpId").agg(F.max("lastSeen").alias("lastSeen"))
     return last.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("users"))
+
+
+def _pairs_among(user_sites: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Shared users of every pair of frequent sites: (site_a, site_b, shared), site_a < site_b."""
+    fs = user_sites.join(frequent, "siteId", "left_semi")
+    a = fs.select("dmpId", F.col("siteId").alias("site_a"))
+    b = fs.select("dmpId", F.col("siteId").alias("site_b"))
+    return (
+        a.join(b, "dmpId")
+        .where(F.col("site_a") < F.col("site_b"))
+        .groupBy("site_a", "site_b")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+
+
+def site_overlap_pairs(visits: DataFrame, n: int, start_sites: int = 400) -> DataFrame:
+    """The n site pairs with most shared users (ties by site_a, then site_b), computed exactly.
+
+    A pair with s shared users needs both sites to have at least s users. So
+    with a threshold t, pairs are counted only among sites having at least t
+    users, which bounds what each user contributes by the number of such sites
+    (never all pairs of a heavy user's sites). If the n-th best count found, T,
+    is at least t, no pair outside can enter the top n. Otherwise the count is
+    repeated once with t = T, which is then exact because the n-th best can
+    only grow when more pairs are counted. The first threshold keeps the
+    ``start_sites`` most visited sites.
+    """
+    user_sites = visits.where(F.col("siteId").isNotNull()).select("dmpId", "siteId").distinct().checkpoint()
+    site_users = user_sites.groupBy("siteId").agg(F.count(F.lit(1)).alias("users")).checkpoint()
+    nth = site_users.orderBy(F.desc("users")).limit(start_sites).agg(F.min("users")).first()[0]
+    threshold = max(int(nth or 1), 1)
+    while True:
+        frequent = site_users.where(F.col("users") >= threshold).select("siteId")
+        pairs = _pairs_among(user_sites, frequent).checkpoint()
+        top = pairs.orderBy(F.desc("shared"), "site_a", "site_b").limit(n)
+        found = top.agg(F.count(F.lit(1)).alias("k"), F.min("shared").alias("t")).first()
+        if threshold == 1 or (found["k"] == n and found["t"] >= threshold):
+            break
+        threshold = 1 if found["k"] < n else max(int(found["t"]), 1)
+    w = Window.orderBy(F.desc("shared"), "site_a", "site_b")
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "site_a", "site_b", "shared")

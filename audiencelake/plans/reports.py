@@ -58,6 +58,11 @@ def heavy_users(spark: SparkSession, data_dir: str, from_day: int = FROM_DAY, to
     return A.heavy_users(_ranged(spark, data_dir, from_day, to_day), n)
 
 
+def site_overlap_pairs(spark: SparkSession, data_dir: str, from_day: int = FROM_DAY, to_day: int = TO_DAY, n: int = 100) -> DataFrame:
+    """Site pairs sharing the most users in a day range, for audience extension."""
+    return A.site_overlap_pairs(_ranged(spark, data_dir, from_day, to_day), n)
+
+
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active users and visits per visit day."""
     return A.daily_active_users(_valid(spark, data_dir))
@@ -327,3 +332,12 @@ FROM (SELECT snapshotDay, dmpId, pageViews, count(*) AS n FROM daily_profiles
                siteIds, siteSeenTime, pageViews, firstSeen, lastSeen, snapshotDay)
 GROUP BY snapshotDay
 """
+
+SITE_OVERLAP_PAIRS_SQL = VALID_VISITS_SQL + """
+, us AS (SELECT DISTINCT dmpId, siteId FROM ranged WHERE siteId IS NOT NULL),
+p AS (SELECT a.siteId AS site_a, b.siteId AS site_b, count(*) AS shared
+      FROM us a JOIN us b ON a.dmpId = b.dmpId AND a.siteId < b.siteId GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY shared DESC, site_a, site_b) AS INTEGER) AS rank,
+       CAST(site_a AS INTEGER) AS site_a, CAST(site_b AS INTEGER) AS site_b, CAST(shared AS BIGINT) AS shared
+FROM p ORDER BY shared DESC, site_a, site_b LIMIT 100
+"""

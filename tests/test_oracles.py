@@ -29,6 +29,7 @@ CASES = [
     (R.site_reach, R.SITE_REACH_SQL),
     (R.country_user_counts, R.COUNTRY_USER_COUNTS_SQL),
     (R.daily_active_users, R.DAILY_ACTIVE_USERS_SQL),
+    (R.site_overlap_pairs, R.SITE_OVERLAP_PAIRS_SQL),
     (R.site_audience_composition, R.SITE_AUDIENCE_COMPOSITION_SQL),
     (R.gender_yob_cube, R.GENDER_YOB_CUBE_SQL),
     (R.heavy_users, R.HEAVY_USERS_SQL),
@@ -54,3 +55,14 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(query(spark, data_dir), data_dir, sql)
+
+
+def test_overlap_pairs_exact_from_any_start(spark, sf001):
+    """The threshold search gives the exact top pairs whatever the starting threshold."""
+    from audiencelake.functions.validation import valid_visits
+    from audiencelake.operators import analytics
+    from audiencelake.sources.tables import read_visit_log
+
+    v = analytics.in_range(valid_visits(read_visit_log(spark, sf001)), R.FROM_DAY, R.TO_DAY)
+    for start in (5, 50, 100000):
+        assert_same(analytics.site_overlap_pairs(v, 100, start_sites=start), sf001, R.SITE_OVERLAP_PAIRS_SQL)
