@@ -128,3 +128,62 @@ def test_fold_days_restart_continues(spark, odd, scratch, mode):
     for k in want:
         for c in brute.MAPS + ["pageViews", "firstSeen", "lastSeen"]:
             assert got[k][c] == want[k][c], (k, c)
+
+
+def _python_parse(line: str):
+    """Independent strict parser: the accepted visit of a line, or None."""
+    import json
+
+    text = line.lstrip("﻿").strip()
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+
+    def as_int(x):
+        if isinstance(x, bool) or not isinstance(x, (int, float)):
+            raise TypeError
+        if isinstance(x, float) and not x.is_integer():
+            raise TypeError
+        x = int(x)
+        if not -(2**31) <= x <= 2**31 - 1:
+            raise TypeError
+        return x
+
+    try:
+        if not isinstance(obj.get("dmpId"), str) or not isinstance(obj.get("country"), str):
+            return None
+        out = {"dmpId": obj["dmpId"], "country": obj["country"], "utcDays": as_int(obj.get("utcDays"))}
+        city = obj.get("city")
+        if city is not None and not isinstance(city, str):
+            return None
+        out["city"] = city
+        for f in ("gender", "yob", "siteId"):
+            out[f] = None if obj.get(f) is None else as_int(obj[f])
+        kws = obj.get("keywords")
+        if kws is not None and not isinstance(kws, list):
+            return None
+        out["keywords"] = None if kws is None else [as_int(k) for k in kws]
+    except TypeError:
+        return None
+    return out
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0001"])
+def test_ingest_matches_python_parser(spark, request, folder):
+    from audiencelake.sources.tables import read_table
+
+    data_dir = request.getfixturevalue(folder)
+    lines = read_table(spark, data_dir, "visit_lines")
+    want = {}
+    for r in lines.collect():
+        v = _python_parse(r["line"])
+        if v is not None:
+            want[(r["log_day"], r["log_file"], r["line_no"])] = v
+    got = {(r["log_day"], r["log_file"], r["line_no"]): r for r in L.accepted(L.parse_lines(lines)).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        for f, x in v.items():
+            assert got[k][f] == x, (k, f)
