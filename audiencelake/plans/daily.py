@@ -19,7 +19,7 @@ from audiencelake.schema import VISIT_FIELDS
 from audiencelake.session import run_dir
 from audiencelake.sources import json_logs
 from audiencelake.sources.profile_store import read_history, write_history
-from audiencelake.sources.tables import read_visit_log
+from audiencelake.sources.tables import read_table, read_visit_log
 
 
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,22 +61,27 @@ def build_day_job(spark: SparkSession, log_root: str, day: int, history_path: st
     return BuildResult(written, written.count(), quarantine_path)
 
 
-def rebuild_days_job(spark: SparkSession, records: DataFrame, history_path: str) -> DataFrame:
+def rebuild_days_job(spark: SparkSession, records: DataFrame, history_path: str, days: list[int] | None = None) -> DataFrame:
     """Rebuild the profiles of every log day present in ``records`` in one job.
 
-    Only the partitions of those days are replaced in the history.
+    Only the partitions of those days are replaced in the history. The days
+    rebuilt (``days``, or the distinct log days of ``records``) select the
+    partitions read back, so the read is pruned to them.
     """
+    if days is None:
+        days = [r[0] for r in records.select("log_day").distinct().collect()]
     valid, _ = split_records(records)
     profiles = build_profiles_per_day(valid.select(*VISIT_FIELDS, "log_day"))
     write_history(profiles, history_path)
-    days = records.select(F.col("log_day").cast("int").alias("snapshotDay")).distinct()
-    return read_history(spark, history_path).join(days, "snapshotDay", "left_semi")
+    return read_history(spark, history_path).where(F.col("snapshotDay").isin([int(d) for d in days]))
 
 
 def rebuild_log_days(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
     """Daily profiles of every log day of the visit log, one row per user and day."""
     out = history_path or run_dir(spark, "rebuild_log_days")
-    return rebuild_days_job(spark, read_visit_log(spark, data_dir), out)
+    # The day list needs only the log_day column of the stored table.
+    days = [r[0] for r in read_table(spark, data_dir, "visit_log").select("log_day").distinct().collect()]
+    return rebuild_days_job(spark, read_visit_log(spark, data_dir), out, days)
 
 
 def write_visit_logs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
