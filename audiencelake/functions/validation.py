@@ -35,8 +35,12 @@ def _optional_fits(c: Column) -> Column:
 
 
 def keywords_fit(c: Column) -> Column:
-    """Every non-null keyword id fits an int; a NULL list passes."""
-    return F.coalesce(F.forall(c, lambda k: k.isNull() | fits_int(k)), F.lit(True))
+    """Every non-null keyword id fits an int; a NULL or empty list passes.
+
+    Written with ``array_min``/``array_max`` (which skip NULL elements) rather
+    than a lambda, so it stays inside generated code.
+    """
+    return F.coalesce(fits_int(F.array_min(c)) & fits_int(F.array_max(c)), F.lit(True))
 
 
 def integers_fit() -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelake.functions.validation import BLOCKING_PROBLEMS, conform, visit_problems
+from audiencelake.functions.validation import BLOCKING_PROBLEMS, conform, is_valid_visit, visit_problems
 from audiencelake.operators.profiles import build_daily_profiles, build_profiles_per_day
 from audiencelake.schema import VISIT_FIELDS
 from audiencelake.session import run_dir
@@ -29,13 +29,12 @@ def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     utcDays, or has an integer outside the 32-bit range. Other problems (odd
     gender or site values) are reported elsewhere but do not block a build.
     """
-    malformed = F.col(json_logs.CORRUPT).isNotNull() if json_logs.CORRUPT in records.columns else None
-    tagged = records.withColumn("problems", visit_problems(malformed))
-    blocking = F.exists("problems", lambda p: p.isin(*BLOCKING_PROBLEMS))
-    valid = conform(tagged.where(~blocking).drop("problems", json_logs.CORRUPT))
-    quarantine = tagged.where(blocking).select(
-        *[c for c in tagged.columns if c != "problems"], F.filter("problems", lambda p: p.isin(*BLOCKING_PROBLEMS)).alias("problems")
-    )
+    has_corrupt = json_logs.CORRUPT in records.columns
+    malformed = F.col(json_logs.CORRUPT).isNotNull() if has_corrupt else None
+    ok = is_valid_visit() if malformed is None else (is_valid_visit() & ~malformed)
+    valid = conform(records.where(ok).drop(json_logs.CORRUPT) if has_corrupt else records.where(ok))
+    bad = records.where(~ok)
+    quarantine = bad.withColumn("problems", F.filter(visit_problems(malformed), lambda p: p.isin(*BLOCKING_PROBLEMS)))
     return valid, quarantine
 
 
