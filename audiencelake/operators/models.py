@@ -40,10 +40,11 @@ def fold_of(user: Column, folds: int) -> Column:
 
 def naive_bayes_cross_fit(features: DataFrame, labels: DataFrame, users: DataFrame, classes: list[int], folds: int = 5,
                           alpha: float = 1.0, broadcast_rows: int = 5_000_000) -> DataFrame:
-    """Predicted label per user of ``users`` (dmpId), each from the model of its fold.
+    """Per user of ``users`` (dmpId) and class c, the log prior ``lp<c>`` and log likelihood ``ll<c>``
+    under the model of the user's fold.
 
     ``features``: (dmpId, kind, id, cnt). ``labels``: (dmpId, label) for users
-    with a known label. Returns (dmpId, predicted).
+    with a known label.
     """
     labeled = labels.withColumn("fold", fold_of(F.col("dmpId"), folds))
     # Class counts per fold, then the priors of each fold's complement.
@@ -86,22 +87,32 @@ def naive_bayes_cross_fit(features: DataFrame, labels: DataFrame, users: DataFra
         *[F.sum(F.when(F.col(str(c)).isNull(), F.col("cnt")).otherwise(F.lit(0))).alias(f"u{c}") for c in classes],
     )
     base = scored_users.join(sums, ["dmpId", "fold"], "left")
-    per_class = []
+    cols = []
     for c in classes:
         lp = lp_b.where(F.col("label") == c).select("fold", F.col("lp").alias(f"lp{c}"), F.col("denom").alias(f"d{c}"))
         base = base.join(F.broadcast(lp), "fold", "left")
-        score = (
-            F.col(f"lp{c}")
-            + F.coalesce(F.col(f"s{c}"), F.lit(0.0))
-            + F.coalesce(F.col(f"u{c}"), F.lit(0)) * (F.log(F.lit(alpha)) - F.log(F.col(f"d{c}")))
-        )
-        per_class.append((c, score))
-    best = per_class[0][1]
-    pred = F.lit(per_class[0][0])
-    for c, score in per_class[1:]:
-        pred = F.when(score > best, F.lit(c)).otherwise(pred)
-        best = F.greatest(best, score)
-    return base.select("dmpId", pred.cast("int").alias("predicted"))
+        ll = F.coalesce(F.col(f"s{c}"), F.lit(0.0)) + F.coalesce(F.col(f"u{c}"), F.lit(0)) * (F.log(F.lit(alpha)) - F.log(F.col(f"d{c}")))
+        cols += [F.col(f"lp{c}"), ll.alias(f"ll{c}")]
+    return base.select("dmpId", *cols)
+
+
+def predict(scores: DataFrame, classes: list[int], weight: float = 1.0) -> Column:
+    """The class maximizing log prior + weight * log likelihood (ties to the first class)."""
+    def score(c: int) -> Column:
+        return F.col(f"lp{c}") + F.lit(weight) * F.col(f"ll{c}")
+
+    best, pred = score(classes[0]), F.lit(classes[0])
+    for c in classes[1:]:
+        pred = F.when(score(c) > best, F.lit(c)).otherwise(pred)
+        best = F.greatest(best, score(c))
+    return pred.cast("int")
+
+
+def naive_bayes_predict(features: DataFrame, labels: DataFrame, users: DataFrame, classes: list[int], folds: int = 5,
+                        alpha: float = 1.0, weight: float = 1.0) -> DataFrame:
+    """(dmpId, predicted) with cross-fitted Naive Bayes scores."""
+    scores = naive_bayes_cross_fit(features, labels, users, classes, folds, alpha)
+    return scores.select("dmpId", predict(scores, classes, weight).alias("predicted"))
 
 
 def majority_gender(visits: DataFrame) -> DataFrame:
@@ -124,7 +135,7 @@ def gender_inference(visits: DataFrame, folds: int = 5) -> DataFrame:
     known = majority_gender(visits)
     feats = user_features(visits).checkpoint()
     labels = known.where(F.col("known_gender").isNotNull()).select("dmpId", F.col("known_gender").alias("label"))
-    pred = naive_bayes_cross_fit(feats, labels, known.select("dmpId"), [1, 2], folds)
+    pred = naive_bayes_predict(feats, labels, known.select("dmpId"), [1, 2], folds)
     return known.join(pred, "dmpId").select("dmpId", F.col("predicted").alias("predicted_gender"), "known_gender")
 
 
@@ -161,9 +172,28 @@ def yob_inference(visits: DataFrame, folds: int = 5) -> DataFrame:
     users = visits.select("dmpId").distinct()
     feats = user_features(visits).checkpoint()
     classes = list(range((YOB_MAX - YOB_MIN) // YOB_BAND_WIDTH + 1))
-    pred = naive_bayes_cross_fit(feats, known.where(F.col("label").isNotNull()), users, classes, folds)
+    labels = known.where(F.col("label").isNotNull())
+    scores = naive_bayes_cross_fit(feats, labels, users, classes, folds).checkpoint()
+    weight = best_likelihood_weight(scores, labels, classes)
+    pred = scores.select("dmpId", predict(scores, classes, weight).alias("predicted"))
     return (
         users.join(pred, "dmpId", "left")
         .join(known, "dmpId", "left")
         .select("dmpId", band_label(F.col("predicted")).alias("predicted_band"), band_label(F.col("label")).alias("known_band"))
     )
+
+
+LIKELIHOOD_WEIGHTS = (0.0, 0.003, 0.01, 0.03, 0.1, 0.3, 1.0)
+
+
+def best_likelihood_weight(scores: DataFrame, labels: DataFrame, classes: list[int], weights=LIKELIHOOD_WEIGHTS) -> float:
+    """The likelihood weight with the best cross-fitted accuracy on labeled users.
+
+    Weight 0 predicts the prior's class, so the chosen model is never worse on
+    held-out users than always guessing the most common class. All weights are
+    scored in one aggregation; only the winning weight returns to the driver.
+    """
+    j = scores.join(labels, "dmpId")
+    acc = j.agg(*[F.avg((predict(j, classes, w) == F.col("label")).cast("double")).alias(f"w{i}") for i, w in enumerate(weights)]).first()
+    best = max(range(len(weights)), key=lambda i: (acc[f"w{i}"] or 0.0, -i))
+    return weights[best]

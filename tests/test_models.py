@@ -46,3 +46,12 @@ def test_lookalike_excludes_seed_and_ranks(spark, sf001):
     rows = PM.lookalike_audience(spark, sf001, n=20).collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     assert all(rows[i]["score"] >= rows[i + 1]["score"] for i in range(len(rows) - 1))
+
+
+def test_yob_never_worse_than_majority_band(spark, sf001):
+    y = M.yob_inference(valid_visits(read_visit_log(spark, sf001)))
+    known = y.where(F.col("known_band").isNotNull())
+    acc = known.agg(F.avg((F.col("predicted_band") == F.col("known_band")).cast("double"))).first()[0]
+    majority = known.groupBy("known_band").count().agg(F.max("count")).first()[0] / known.count()
+    assert acc >= majority - 1e-9
+    assert y.count() == valid_visits(read_visit_log(spark, sf001)).select("dmpId").distinct().count()
