@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A side is broadcast only when it has at most this many rows; beyond that the
 # join falls back to a shuffle join chosen by the optimizer.
@@ -33,4 +34,16 @@ def spread(df: DataFrame) -> DataFrame:
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *[F.col(c) for c in df.columns])
+    # Map columns cannot be hashed for partitioning; the other columns suffice.
+    keys = [F.col(f.name) for f in df.schema.fields if not _has_map(f.dataType)]
+    return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def _has_map(t: T.DataType) -> bool:
+    if isinstance(t, T.MapType):
+        return True
+    if isinstance(t, T.ArrayType):
+        return _has_map(t.elementType)
+    if isinstance(t, T.StructType):
+        return any(_has_map(f.dataType) for f in t.fields)
+    return False

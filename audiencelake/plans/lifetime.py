@@ -22,7 +22,7 @@ from audiencelake.operators.merge import (
 )
 from audiencelake.session import run_dir
 from audiencelake.sources import profile_store as store
-from audiencelake.sources.tables import read_daily, read_lifetime
+from audiencelake.sources.tables import read_daily_spread, read_lifetime_spread
 
 
 def merge_job(spark: SparkSession, lifetime: DataFrame | None, daily: DataFrame | None, out_path: str, mode: str = SUM) -> DataFrame:
@@ -34,13 +34,13 @@ def merge_job(spark: SparkSession, lifetime: DataFrame | None, daily: DataFrame
 def merge_profiles_sum(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Lifetime profiles from the stored lifetime base and daily history, adding counts."""
     out = out_path or run_dir(spark, "merge_profiles_sum")
-    return merge_job(spark, read_lifetime(spark, data_dir), read_daily(spark, data_dir), out, SUM)
+    return merge_job(spark, read_lifetime_spread(spark, data_dir), read_daily_spread(spark, data_dir), out, SUM)
 
 
 def merge_profiles_latest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Lifetime profiles where a later profile's map values replace earlier ones."""
     out = out_path or run_dir(spark, "merge_profiles_latest")
-    return merge_job(spark, read_lifetime(spark, data_dir), read_daily(spark, data_dir), out, LATEST)
+    return merge_job(spark, read_lifetime_spread(spark, data_dir), read_daily_spread(spark, data_dir), out, LATEST)
 
 
 def fold_day(spark: SparkSession, lifetime: DataFrame, daily: DataFrame, day: int, root: str, mode: str = SUM,
@@ -67,7 +67,7 @@ def fold_day(spark: SparkSession, lifetime: DataFrame, daily: DataFrame, day: in
 def fold_day_into_lifetime(spark: SparkSession, data_dir: str, day: int = 20439, root: str | None = None) -> DataFrame:
     """Add one day's daily profiles to the lifetime table, adding counts."""
     root = root or run_dir(spark, "fold_day_into_lifetime")
-    return fold_day(spark, read_lifetime(spark, data_dir), read_daily(spark, data_dir), day, root, SUM)
+    return fold_day(spark, read_lifetime_spread(spark, data_dir), read_daily_spread(spark, data_dir), day, root, SUM)
 
 
 def fold_days(spark: SparkSession, lifetime: DataFrame, daily: DataFrame, root: str, mode: str = SUM) -> DataFrame:
@@ -109,17 +109,17 @@ def fold_days(spark: SparkSession, lifetime: DataFrame, daily: DataFrame, root:
 def fold_days_sum(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fold the daily history into the lifetime base day by day, adding counts."""
     root = root or run_dir(spark, "fold_days_sum")
-    return fold_days(spark, read_lifetime(spark, data_dir), read_daily(spark, data_dir), root, SUM)
+    return fold_days(spark, read_lifetime_spread(spark, data_dir), read_daily_spread(spark, data_dir), root, SUM)
 
 
 def fold_days_latest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fold the daily history day by day where each later day's map values replace earlier ones."""
     root = root or run_dir(spark, "fold_days_latest")
-    return fold_days(spark, read_lifetime(spark, data_dir), read_daily(spark, data_dir), root, LATEST)
+    return fold_days(spark, read_lifetime_spread(spark, data_dir), read_daily_spread(spark, data_dir), root, LATEST)
 
 
 def dedupe_lifetime_profiles(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Repair the lifetime table: one row per user, the most recent copy."""
     out = out_path or run_dir(spark, "dedupe_lifetime_profiles")
-    store.write_lifetime(dedupe_latest_copy(read_lifetime(spark, data_dir)), out)
+    store.write_lifetime(dedupe_latest_copy(read_lifetime_spread(spark, data_dir)), out)
     return store.read_lifetime_at(spark, out)
