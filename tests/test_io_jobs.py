@@ -187,3 +187,16 @@ def test_ingest_matches_python_parser(spark, request, folder):
     for k, v in want.items():
         for f, x in v.items():
             assert got[k][f] == x, (k, f)
+
+
+def test_partitioned_jdbc_reads_give_the_same_report(spark, odd):
+    from audiencelake.operators.queries import audience_report
+
+    target = jdbc.JdbcTarget.derby_memory("tests_split")
+    P.publish(spark, read_lifetime(spark, odd), target)
+    one = sorted(map(tuple, audience_report(P.published_stats(spark, target), 20420).collect()), key=repr)
+    target.num_partitions = 4
+    stats = P.published_stats(spark, target)
+    assert stats.table("site_stat").rdd.getNumPartitions() == 4
+    four = sorted(map(tuple, audience_report(stats, 20420).collect()), key=repr)
+    assert one == four

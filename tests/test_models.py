@@ -55,3 +55,12 @@ def test_yob_never_worse_than_majority_band(spark, sf001):
     majority = known.groupBy("known_band").count().agg(F.max("count")).first()[0] / known.count()
     assert acc >= majority - 1e-9
     assert y.count() == valid_visits(read_visit_log(spark, sf001)).select("dmpId").distinct().count()
+
+
+def test_lookalike_never_returns_seed_users(spark, sf001):
+    from audiencelake.operators import audiences as Au
+
+    profiles = read_lifetime(spark, sf001)
+    seed = profiles.select("dmpId").distinct().orderBy("dmpId").limit(30)
+    got = {r["dmpId"] for r in Au.lookalike(profiles, seed, n=50).collect()}
+    assert got and not got & {r["dmpId"] for r in seed.collect()}
