@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencelake.functions.validation import in_day_range
+from audiencelake.session import checkpointed
 
 
 def in_range(visits: DataFrame, from_day: int | None, to_day: int | None) -> DataFrame:
@@ -183,13 +184,13 @@ def site_overlap_pairs(visits: DataFrame, n: int, start_sites: int = 400) -> Dat
     only grow when more pairs are counted. The first threshold keeps the
     ``start_sites`` most visited sites.
     """
-    user_sites = visits.where(F.col("siteId").isNotNull()).select("dmpId", "siteId").distinct().checkpoint()
-    site_users = user_sites.groupBy("siteId").agg(F.count(F.lit(1)).alias("users")).checkpoint()
+    user_sites = checkpointed(visits.where(F.col("siteId").isNotNull()).select("dmpId", "siteId").distinct())
+    site_users = checkpointed(user_sites.groupBy("siteId").agg(F.count(F.lit(1)).alias("users")))
     nth = site_users.orderBy(F.desc("users")).limit(start_sites).agg(F.min("users")).first()[0]
     threshold = max(int(nth or 1), 1)
     while True:
         frequent = site_users.where(F.col("users") >= threshold).select("siteId")
-        pairs = _pairs_among(user_sites, frequent).checkpoint()
+        pairs = checkpointed(_pairs_among(user_sites, frequent))
         top = pairs.orderBy(F.desc("shared"), "site_a", "site_b").limit(n)
         found = top.agg(F.count(F.lit(1)).alias("k"), F.min("shared").alias("t")).first()
         if threshold == 1 or (found["k"] == n and found["t"] >= threshold):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencelake.functions.sizing import broadcast_if_small
+from audiencelake.session import checkpointed
 
 
 def interest_tokens(profiles: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def interest_clusters(profiles: DataFrame, k: int = 8, seed: int = 7, max_iter:
 
     Vectorizing, weighting and k-means all run as distributed Spark ML stages.
     """
-    tokens = interest_tokens(profiles).checkpoint()
+    tokens = checkpointed(interest_tokens(profiles))
     pipeline = Pipeline(
         stages=[
             CountVectorizer(inputCol="tokens", outputCol="tf", binary=True, minDF=2.0),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from audiencelake.functions.sizing import broadcast_if_small
 from audiencelake.operators.analytics import visit_keywords
+from audiencelake.session import checkpointed
 
 SITE = 0
 KEYWORD = 1
@@ -133,7 +134,7 @@ def gender_inference(visits: DataFrame, folds: int = 5) -> DataFrame:
     checkpoint folder), which also cuts its lineage.
     """
     known = majority_gender(visits)
-    feats = user_features(visits).checkpoint()
+    feats = checkpointed(user_features(visits))
     labels = known.where(F.col("known_gender").isNotNull()).select("dmpId", F.col("known_gender").alias("label"))
     pred = naive_bayes_predict(feats, labels, known.select("dmpId"), [1, 2], folds)
     return known.join(pred, "dmpId").select("dmpId", F.col("predicted").alias("predicted_gender"), "known_gender")
@@ -170,10 +171,10 @@ def yob_inference(visits: DataFrame, folds: int = 5) -> DataFrame:
     ties = per.join(top.select("dmpId", "best"), "dmpId").where(F.col("n") == F.col("best")).groupBy("dmpId").agg(F.count(F.lit(1)).alias("k"))
     known = top.join(ties, "dmpId").select("dmpId", F.when(F.col("k") == 1, F.col("band")).alias("label"))
     users = visits.select("dmpId").distinct()
-    feats = user_features(visits).checkpoint()
+    feats = checkpointed(user_features(visits))
     classes = list(range((YOB_MAX - YOB_MIN) // YOB_BAND_WIDTH + 1))
     labels = known.where(F.col("label").isNotNull())
-    scores = naive_bayes_cross_fit(feats, labels, users, classes, folds).checkpoint()
+    scores = checkpointed(naive_bayes_cross_fit(feats, labels, users, classes, folds))
     weight = best_likelihood_weight(scores, labels, classes)
     pred = scores.select("dmpId", predict(scores, classes, weight).alias("predicted"))
     return (

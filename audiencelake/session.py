@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def create_session(master: str | None = None, app_name: str = "audiencelake", shuffle_partitions: int | None = None) -> SparkSession:
@@ -66,3 +66,9 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized by a reliable checkpoint in the shared folder, cutting its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
