@@ -130,3 +130,21 @@ def test_per_day_merge_keys(spark, odd):
     daily = read_daily(spark, odd)
     per_day = merge_profiles(with_source(None, daily), SUM, keys=("dmpId", "snapshotDay"))
     assert per_day.count() == daily.select("dmpId", "snapshotDay").distinct().count()
+
+
+def test_dedupe_keeps_most_recent_copy(spark, odd):
+    from audiencelake.operators.merge import dedupe_latest_copy
+
+    life = read_lifetime(spark, odd)
+    rows = [brute.profile_of_row(r) for r in life.collect()]
+
+    def order(r):
+        maps = tuple((0, ()) if r[m] is None else (1, tuple(sorted(r[m].items()))) for m in brute.MAPS)
+        return (-r["lastSeen"], -r["pageViews"], maps, r["firstSeen"])
+
+    want = {}
+    for r in rows:
+        if r["dmpId"] not in want or order(r) < order(want[r["dmpId"]]):
+            want[r["dmpId"]] = r
+    got = _profiles(dedupe_latest_copy(life))
+    assert got == want
