@@ -148,3 +148,30 @@ def test_dedupe_keeps_most_recent_copy(spark, odd):
             want[r["dmpId"]] = r
     got = _profiles(dedupe_latest_copy(life))
     assert got == want
+
+
+def test_consistency_rules_match_python(spark, odd):
+    from audiencelake.operators.quality import profile_consistency_check
+
+    def rules(r):
+        out = []
+        pairs = [("countries", "countrySeenTime"), ("cities", "citySeenTime"), ("keywords", "keywordSeenTime"), ("siteIds", "siteSeenTime")]
+        if any(set(r[a] or {}) != set(r[b] or {}) for a, b in pairs):
+            out.append("key_mismatch")
+        days = [v for m in ("countrySeenTime", "citySeenTime", "keywordSeenTime", "siteSeenTime") for v in (r[m] or {}).values()]
+        if any(v < r["firstSeen"] or v > r["lastSeen"] for v in days):
+            out.append("day_range")
+        if sum((r["countries"] or {}).values()) != r["pageViews"]:
+            out.append("country_total")
+        counts = [v for m in ("countries", "cities", "genders", "yobs", "keywords", "siteIds") for v in (r[m] or {}).values()]
+        if r["pageViews"] < 1 or any(v < 1 for v in counts):
+            out.append("nonpositive")
+        return out
+
+    want = []
+    for source, df in (("daily", read_daily(spark, odd)), ("lifetime", read_lifetime(spark, odd))):
+        for row in df.collect():
+            r = brute.profile_of_row(row)
+            want += [(source, r["dmpId"], r.get("snapshotDay"), rule) for rule in rules(r)]
+    got = [tuple(x) for x in profile_consistency_check(read_daily(spark, odd), read_lifetime(spark, odd)).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
