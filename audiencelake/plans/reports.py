@@ -341,3 +341,34 @@ SELECT CAST(row_number() OVER (ORDER BY shared DESC, site_a, site_b) AS INTEGER)
        CAST(site_a AS INTEGER) AS site_a, CAST(site_b AS INTEGER) AS site_b, CAST(shared AS BIGINT) AS shared
 FROM p ORDER BY shared DESC, site_a, site_b LIMIT 100
 """
+
+PROFILE_CONSISTENCY_CHECK_SQL = """
+WITH p AS (
+  SELECT 'daily' AS source, dmpId, CAST(snapshotDay AS INTEGER) AS snapshotDay, countries, countrySeenTime, cities,
+         citySeenTime, genders, yobs, keywords, keywordSeenTime, siteIds, siteSeenTime, pageViews, firstSeen, lastSeen
+  FROM daily_profiles
+  UNION ALL
+  SELECT 'lifetime', dmpId, CAST(NULL AS INTEGER), countries, countrySeenTime, cities, citySeenTime, genders, yobs,
+         keywords, keywordSeenTime, siteIds, siteSeenTime, pageViews, firstSeen, lastSeen
+  FROM lifetime_profiles),
+v AS (
+  SELECT source, dmpId, snapshotDay, pageViews, firstSeen, lastSeen,
+    list_sort(coalesce(map_keys(countries), [])) <> list_sort(coalesce(map_keys(countrySeenTime), []))
+      OR list_sort(coalesce(map_keys(cities), [])) <> list_sort(coalesce(map_keys(citySeenTime), []))
+      OR list_sort(coalesce(map_keys(keywords), [])) <> list_sort(coalesce(map_keys(keywordSeenTime), []))
+      OR list_sort(coalesce(map_keys(siteIds), [])) <> list_sort(coalesce(map_keys(siteSeenTime), [])) AS key_mismatch,
+    coalesce(map_values(countrySeenTime), []) || coalesce(map_values(citySeenTime), [])
+      || coalesce(map_values(keywordSeenTime), []) || coalesce(map_values(siteSeenTime), []) AS days,
+    coalesce(map_values(countries), []) || coalesce(map_values(cities), []) || coalesce(map_values(genders), [])
+      || coalesce(map_values(yobs), []) || coalesce(map_values(keywords), []) || coalesce(map_values(siteIds), []) AS counts,
+    coalesce(list_sum(map_values(countries)), 0) AS country_total
+  FROM p)
+SELECT source, dmpId, snapshotDay, rule FROM (
+  SELECT source, dmpId, snapshotDay, unnest(list_filter([
+    CASE WHEN key_mismatch THEN 'key_mismatch' END,
+    CASE WHEN list_min(days) < firstSeen OR list_max(days) > lastSeen THEN 'day_range' END,
+    CASE WHEN country_total <> pageViews THEN 'country_total' END,
+    CASE WHEN pageViews < 1 OR list_min(counts) < 1 THEN 'nonpositive' END
+  ], lambda x: x IS NOT NULL)) AS rule
+  FROM v)
+"""

@@ -47,6 +47,7 @@ CASES = [
     (R.city_in_country_check, R.CITY_IN_COUNTRY_CHECK_SQL),
     (R.duplicate_profile_report, R.DUPLICATE_PROFILE_REPORT_SQL),
     (R.daily_profile_counts, R.DAILY_PROFILE_COUNTS_SQL),
+    (R.profile_consistency_check, R.PROFILE_CONSISTENCY_CHECK_SQL),
 ]
 
 
