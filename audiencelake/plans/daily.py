@@ -89,3 +89,9 @@ def write_visit_logs(spark: SparkSession, data_dir: str, root: str | None = None
     json_logs.write_visit_logs(read_visit_log(spark, data_dir), out)
     back = json_logs.read_visit_logs(spark, out)
     return back.select("log_day", *VISIT_FIELDS)
+
+
+# Reference SQL (DuckDB dialect): what the JSON logs read back as.
+WRITE_VISIT_LOGS_SQL = """
+SELECT log_day, dmpId, country, city, gender, yob, keywords, siteId, utcDays FROM visit_log
+"""

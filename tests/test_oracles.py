@@ -3,6 +3,7 @@
 import pytest
 
 from audiencelake.plans import audience as A
+from audiencelake.plans import daily as D
 from audiencelake.plans import publish as P
 from audiencelake.plans import reports as R
 from oracle import assert_same
@@ -48,6 +49,7 @@ CASES = [
     (R.duplicate_profile_report, R.DUPLICATE_PROFILE_REPORT_SQL),
     (R.daily_profile_counts, R.DAILY_PROFILE_COUNTS_SQL),
     (R.profile_consistency_check, R.PROFILE_CONSISTENCY_CHECK_SQL),
+    (D.write_visit_logs, D.WRITE_VISIT_LOGS_SQL),
 ]
 
 
