@@ -34,9 +34,10 @@ def interest_clusters(profiles: DataFrame, k: int = 8, seed: int = 7, max_iter:
     Vectorizing, weighting and k-means all run as distributed Spark ML stages.
     """
     tokens = checkpointed(interest_tokens(profiles))
+    vocabulary = tokens.select(F.explode("tokens")).distinct().count()
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="tf", binary=True, minDF=2.0),
+            CountVectorizer(inputCol="tokens", outputCol="tf", binary=True, minDF=1.0, vocabSize=max(vocabulary, 1)),
             IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features"),
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter),

@@ -1,14 +1,13 @@
 """Bounded-memory estimates: distinct users, heavy hitters, quantiles, segment sizes.
 
-* Reach per site uses HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard deviation; small sets are counted exactly by its sparse mode.
+* Reach per site uses HLL sketches, which keep small sets as lists, so a site
+  with few users takes little memory.
 * Heavy-hitter keywords use Misra-Gries summaries: each partition streams its
   Arrow batches through a summary of at most ``k`` counters, and the partition
   summaries are merged by adding counters and subtracting the (k+1)-th largest
   (a mergeable summary whose counts undercount by at most N/(k+1)).
 * Page-view quantiles use ``percentile_approx`` (rank error 1/accuracy).
-* Segment sizes use Theta sketches: one per (site, last-seen day), country and
-  gender, combined per request by union over the look-back and intersection.
+* Segment sizes use one HLL sketch per requested segment.
 """
 
 from __future__ import annotations
@@ -22,14 +21,17 @@ from pyspark.sql import functions as F
 from audiencelake.functions.sizing import broadcast_if_small
 from audiencelake.operators.analytics import visit_keywords
 
-THETA_LG_NOMINAL = 14
+#: Sketches of 2^12 counters, which err by about 2%.
+SEGMENT_LG_K = 12
+#: 2^14 counters err by about 1%.
+REACH_LG_K = 14
 
 
-def approx_site_reach(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_site_reach(visits: DataFrame, lg_config_k: int = REACH_LG_K) -> DataFrame:
     return (
         visits.where(F.col("siteId").isNotNull())
         .groupBy("siteId")
-        .agg(F.approx_count_distinct("dmpId", rsd).cast("double").alias("users_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("dmpId", lg_config_k)).cast("double").alias("users_estimate"))
     )
 
 
@@ -86,37 +88,26 @@ def approx_pageviews_quantiles(visits: DataFrame, quantiles=QUANTILES, accuracy:
     ).select(F.col("z.quantile").cast("double").alias("quantile"), F.col("z.value").cast("double").alias("value"))
 
 
-def approx_segment_size(stats, requests: DataFrame, lg_nominal: int = THETA_LG_NOMINAL, broadcast_rows: int = 100_000) -> DataFrame:
-    """Estimated segment size per request from mergeable per-attribute Theta sketches.
+def approx_segment_size(profiles: DataFrame, requests: DataFrame, lg_config_k: int = SEGMENT_LG_K, broadcast_rows: int = 100_000) -> DataFrame:
+    """Estimated segment size per request, from one HLL sketch for each segment.
 
-    The sketch tables are small (one row per site and day, per country and per
-    gender) and can be kept and reused across batches of requests.
+    A profile row is counted for a request when it has the country, the gender
+    and a recent visit of the site itself. Nothing is intersected afterwards, so
+    the error stays a few percent however small the segment is.
     """
-    site_day = stats.table("site_stat").groupBy("siteId", "seenTime").agg(F.theta_sketch_agg("dmpId", lg_nominal).alias("sk"))
-    country = stats.table("country_stat").groupBy("country").agg(F.theta_sketch_agg("dmpId", lg_nominal).alias("c_sk"))
-    gender = stats.table("gender_stat").groupBy("gender").agg(F.theta_sketch_agg("dmpId", lg_nominal).alias("g_sk"))
-    req = broadcast_if_small(
+    wanted = broadcast_if_small(
         requests.select(
-            "request_id",
-            F.col("country").alias("r_country"),
-            F.col("gender").cast("int").alias("r_gender"),
-            F.col("siteId").cast("int").alias("r_site"),
-            (F.col("as_of_day") - F.col("lookback_days")).cast("int").alias("r_min_day"),
+            "request_id", F.col("country").alias("r_country"), F.col("gender").cast("int").alias("r_gender"),
+            F.col("siteId").cast("int").alias("r_site"), (F.col("as_of_day") - F.col("lookback_days")).cast("int").alias("r_min_day"),
         ),
         broadcast_rows,
     )
-    site_union = (
-        site_day.join(req, (site_day["siteId"] == req["r_site"]) & (site_day["seenTime"] >= req["r_min_day"]))
-        .groupBy("request_id", "r_country", "r_gender")
-        .agg(F.theta_union_agg("sk", lg_nominal).alias("s_sk"))
-    )
-    joined = site_union.join(country, site_union["r_country"] == country["country"]).join(gender, site_union["r_gender"] == gender["gender"])
-    est = joined.select(
-        "request_id",
-        F.theta_sketch_estimate(F.theta_intersection(F.theta_intersection("s_sk", "c_sk"), "g_sk")).cast("double").alias("users_estimate"),
-    )
-    return (
-        requests.select("request_id")
-        .join(est, "request_id", "left")
-        .select("request_id", F.coalesce(F.col("users_estimate"), F.lit(0.0)).alias("users_estimate"))
+    visits = profiles.select("dmpId", "countries", "countrySeenTime", "genders", "siteIds", F.explode("siteSeenTime").alias("site", "day"))
+    members = visits.join(wanted, (F.col("site") == F.col("r_site")) & (F.col("day") >= F.col("r_min_day"))).where(
+        F.map_contains_key("siteIds", F.col("site"))
+        & F.map_contains_key("countries", F.col("r_country"))
+        & F.map_contains_key("countrySeenTime", F.col("r_country"))
+        & F.map_contains_key("genders", F.col("r_gender"))
     )
+    sizes = members.groupBy("request_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("dmpId", lg_config_k)).cast("double").alias("users_estimate"))
+    return requests.select("request_id").join(sizes, "request_id", "left").select("request_id", F.coalesce("users_estimate", F.lit(0.0)).alias("users_estimate"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audiencelake.operators import queries as Q
 from audiencelake.operators.stats import ProfileStats, stat_table
+from audiencelake.session import run_dir
 from audiencelake.sources.tables import read_lifetime, read_table
 
 DEFAULT_AS_OF_DAY = 20420
@@ -27,9 +28,11 @@ def segment_size(spark: SparkSession, data_dir: str, as_of_day: int = DEFAULT_AS
 
 
 def segment_members(spark: SparkSession, data_dir: str, as_of_day: int = DEFAULT_AS_OF_DAY, country: str = "LT",
-                    gender: int = 2, site_id: int = 37, days: int = 30) -> DataFrame:
-    """User ids of the segment, one row each."""
-    return Q.segment_members(_stats(spark, data_dir), country, gender, site_id, as_of_day - days)
+                    gender: int = 2, site_id: int = 37, days: int = 30, out_path: str | None = None) -> DataFrame:
+    """Write the segment's user ids, one row each, as a table for activation; a rerun replaces it."""
+    path = out_path or run_dir(spark, "segment_members")
+    Q.segment_members(_stats(spark, data_dir), country, gender, site_id, as_of_day - days).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def top_sites(spark: SparkSession, data_dir: str, as_of_day: int = DEFAULT_AS_OF_DAY, n: int = 10, days: int = 30) -> DataFrame:

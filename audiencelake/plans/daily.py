@@ -18,7 +18,7 @@ from audiencelake.operators.profiles import build_daily_profiles, build_profiles
 from audiencelake.schema import VISIT_FIELDS
 from audiencelake.session import run_dir
 from audiencelake.sources import json_logs
-from audiencelake.sources.profile_store import read_history, write_history
+from audiencelake.sources.profile_store import clear_day, read_history, write_history
 from audiencelake.sources.tables import read_table, read_visit_log
 
 
@@ -56,6 +56,8 @@ def build_day_job(spark: SparkSession, log_root: str, day: int, history_path: st
     quarantine.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/log_day={day}")
     profiles = build_daily_profiles(valid.select(*VISIT_FIELDS), day)
     write_history(profiles, history_path)
+    if valid.isEmpty():
+        clear_day(spark, history_path, day)
     written = read_history(spark, history_path).where(F.col("snapshotDay") == F.lit(day))
     return BuildResult(written, written.count(), quarantine_path)
 
@@ -72,6 +74,8 @@ def rebuild_days_job(spark: SparkSession, records: DataFrame, history_path: str,
     valid, _ = split_records(records)
     profiles = build_profiles_per_day(valid.select(*VISIT_FIELDS, "log_day"))
     write_history(profiles, history_path)
+    for day in {int(d) for d in days} - {r[0] for r in valid.select("log_day").distinct().collect()}:
+        clear_day(spark, history_path, day)
     return read_history(spark, history_path).where(F.col("snapshotDay").isin([int(d) for d in days]))
 
 

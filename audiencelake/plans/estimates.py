@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencelake.operators import sketches as S
-from audiencelake.operators.stats import ProfileStats
 from audiencelake.operators.synthetic import generate_visits as generate
 from audiencelake.plans.reports import FROM_DAY, TO_DAY, _ranged, _valid
 from audiencelake.sources.tables import read_lifetime, read_table
@@ -27,8 +26,8 @@ def approx_pageviews_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_segment_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated segment size of every stored request from per-attribute Theta sketches."""
-    return S.approx_segment_size(ProfileStats(read_lifetime(spark, data_dir)), read_table(spark, data_dir, "segment_requests"))
+    """Estimated segment size of every stored request from one sketch per segment."""
+    return S.approx_segment_size(read_lifetime(spark, data_dir), read_table(spark, data_dir, "segment_requests"))
 
 
 def generate_visits(spark: SparkSession, data_dir: str, users: int = 100_000, day: int = 20470, seed: int = 42) -> DataFrame:

@@ -22,7 +22,7 @@ from audiencelake.operators.merge import (
 )
 from audiencelake.session import run_dir
 from audiencelake.sources import profile_store as store
-from audiencelake.sources.tables import read_daily_spread, read_lifetime_spread
+from audiencelake.sources.tables import read_daily, read_lifetime
 
 
 def merge_job(spark: SparkSession, lifetime: DataFrame | None, daily: DataFrame | None, out_path: str, mode: str = SUM) -> DataFrame:
@@ -34,13 +34,13 @@ def merge_job(spark: SparkSession, lifetime: DataFrame | None, daily: DataFrame
 def merge_profiles_sum(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Lifetime profiles from the stored lifetime base and daily history, adding counts."""
     out = out_path or run_dir(spark, "merge_profiles_sum")
-    return merge_job(spark, read_lifetime_spread(spark, data_dir), read_daily_spread(spark, data_dir), out, SUM)
+    return merge_job(spark, read_lifetime(spark, data_dir), read_daily(spark, data_dir), out, SUM)
 
 
 def merge_profiles_latest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Lifetime profiles where a later profile's map values replace earlier ones."""
     out = out_path or run_dir(spark, "merge_profiles_latest")
-    return merge_job(spark, read_lifetime_spread(spark, data_dir), read_daily_spread(spark, data_dir), out, LATEST)
+    return merge_job(spark, read_lifetime(spark, data_dir), read_daily(spark, data_dir), out, LATEST)
 
 
 def fold_day(spark: SparkSession, lifetime: DataFrame, daily: DataFrame, day: int, root: str, mode: str = SUM,
@@ -67,59 +67,58 @@ def fold_day(spark: SparkSession, lifetime: DataFrame, daily: DataFrame, day: in
 def fold_day_into_lifetime(spark: SparkSession, data_dir: str, day: int = 20439, root: str | None = None) -> DataFrame:
     """Add one day's daily profiles to the lifetime table, adding counts."""
     root = root or run_dir(spark, "fold_day_into_lifetime")
-    return fold_day(spark, read_lifetime_spread(spark, data_dir), read_daily_spread(spark, data_dir), day, root, SUM)
+    return fold_day(spark, read_lifetime(spark, data_dir), read_daily(spark, data_dir), day, root, SUM)
 
 
 def fold_days(spark: SparkSession, lifetime: DataFrame, daily: DataFrame, root: str, mode: str = SUM) -> DataFrame:
     """Fold every day of ``daily`` into ``lifetime`` in increasing order, one version per day.
 
     First, in one job each, the lifetime rows are merged into the start state
-    (version ``-1``) and every user's rows of each day are merged among
-    themselves (``_days``, partitioned by day). Each day is then one full outer
-    join of the previous version with that day's rows, written as a new version
-    and marked in the ledger. A rerun continues after the last marked day and
-    never applies a day twice. Every version is read back from storage, so the
-    lineage does not grow with the number of days.
+    (version ``-1``) and every user's rows of each day still to fold are merged
+    among themselves. Each day is then one join of the previous version with
+    that day's rows, written as a new version and marked in the ledger. A rerun
+    folds only the days that are not marked. A day that arrives after a later one
+    is added all the same in ``sum`` mode; in ``latest`` mode it would have to go
+    below values that are already merged, so it raises an error.
+    Every version is read back from storage, so the lineage stays short.
     """
-    days_path = f"{root.rstrip('/')}/_days"
-    if not store.path_exists(spark, f"{days_path}/_SUCCESS"):
-        per_day = merge_profiles(with_source(None, daily), mode, keys=("dmpId", "snapshotDay"))
-        store.write_history(per_day, days_path)
-    per_day = store.read_history(spark, days_path)
-    days = [r[0] for r in per_day.select("snapshotDay").distinct().orderBy("snapshotDay").collect()]
-    last = store.last_folded(spark, root)
-    if last is None:
-        start = store.version_path(root, -1)
-        store.write_lifetime(merge_history(lifetime, None, mode), start)
+    done = store.folded_days(spark, root)
+    rows = with_source(None, daily)
+    days = sorted({r[0] for r in daily.select("snapshotDay").distinct().collect()} - set(done))
+    if mode == LATEST and done and days and days[0] < max(done):
+        raise ValueError(f"day {days[0]} comes after day {max(done)} was folded into {root}; merge the history anew")
+    if not done:
+        store.write_lifetime(merge_history(lifetime, None, mode), store.version_path(root, -1))
         store.record_folded(spark, root, -1)
-        last = (-1, start)
-    state_day, state_path = last
+    state_path = store.last_folded(spark, root)[1]
+    if not days:
+        return store.read_lifetime_at(spark, state_path)
+    days_path = run_dir(spark, "days-to-fold")
+    store.write_history(merge_profiles(rows.where(F.col("snapshotDay").isin(days)), mode, keys=("dmpId", "snapshotDay")), days_path)
+    per_day = store.read_history(spark, days_path)
     for day in days:
-        if day <= state_day:
-            continue
         state = store.read_lifetime_at(spark, state_path)
         new = combine_profiles(state, per_day.where(F.col("snapshotDay") == F.lit(day)), mode)
         state_path = store.version_path(root, day)
         store.write_lifetime(new, state_path)
         store.record_folded(spark, root, day)
-        state_day = day
     return store.read_lifetime_at(spark, state_path)
 
 
 def fold_days_sum(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fold the daily history into the lifetime base day by day, adding counts."""
     root = root or run_dir(spark, "fold_days_sum")
-    return fold_days(spark, read_lifetime_spread(spark, data_dir), read_daily_spread(spark, data_dir), root, SUM)
+    return fold_days(spark, read_lifetime(spark, data_dir), read_daily(spark, data_dir), root, SUM)
 
 
 def fold_days_latest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fold the daily history day by day where each later day's map values replace earlier ones."""
     root = root or run_dir(spark, "fold_days_latest")
-    return fold_days(spark, read_lifetime_spread(spark, data_dir), read_daily_spread(spark, data_dir), root, LATEST)
+    return fold_days(spark, read_lifetime(spark, data_dir), read_daily(spark, data_dir), root, LATEST)
 
 
 def dedupe_lifetime_profiles(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Repair the lifetime table: one row per user, the most recent copy."""
     out = out_path or run_dir(spark, "dedupe_lifetime_profiles")
-    store.write_lifetime(dedupe_latest_copy(read_lifetime_spread(spark, data_dir)), out)
+    store.write_lifetime(dedupe_latest_copy(read_lifetime(spark, data_dir)), out)
     return store.read_lifetime_at(spark, out)

@@ -32,13 +32,3 @@ def read_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DAILY_PROFILE_SCHEMA).parquet(table_path(data_dir, "daily_profiles"))
-
-
-def read_lifetime_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime profiles spread over the cluster, for jobs that explode every map."""
-    return spread(read_lifetime(spark, data_dir))
-
-
-def read_daily_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily profiles spread over the cluster, for jobs that explode every map."""
-    return spread(read_daily(spark, data_dir))

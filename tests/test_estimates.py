@@ -71,7 +71,23 @@ def test_segment_estimates(spark, sf001):
     stats = ProfileStats(read_lifetime(spark, sf001))
     req = read_table(spark, sf001, "segment_requests")
     exact = {r["request_id"]: r["users"] for r in Q.segment_size_batch(stats, req).collect()}
-    est = {r["request_id"]: r["users_estimate"] for r in S.approx_segment_size(stats, req).collect()}
+    est = {r["request_id"]: r["users_estimate"] for r in S.approx_segment_size(stats.profiles, req).collect()}
     assert exact.keys() == est.keys()
     for k, n in exact.items():
         assert abs(est[k] - n) <= (20 if n < 200 else 0.1 * n)
+
+
+def test_segment_estimates_stay_close_for_small_segments_of_a_large_population(spark):
+    """A million made-up users, of whom 200, 1,000 and 5,000 belong to a segment."""
+    sizes = {1: 200, 2: 1_000, 3: 5_000}
+    site = F.when(F.col("id") < 200, 1).when(F.col("id") < 1_200, 2).when(F.col("id") < 6_200, 3).otherwise(4)
+    users = spark.range(1_000_000).select(
+        F.concat(F.lit("u"), "id").alias("dmpId"),
+        F.create_map(F.lit("LT"), F.lit(1)).alias("countries"), F.create_map(F.lit("LT"), F.lit(20410)).alias("countrySeenTime"),
+        F.create_map(F.lit(2), F.lit(1)).alias("genders"), F.create_map(site, F.lit(1)).alias("siteIds"), F.create_map(site, F.lit(20410)).alias("siteSeenTime"),
+    )
+    requests = spark.createDataFrame([(k, "LT", 2, k, 20420, 30) for k in (*sizes, 9)], "request_id long, country string, gender int, siteId int, as_of_day int, lookback_days int")
+    got = {r["request_id"]: r["users_estimate"] for r in S.approx_segment_size(users, requests).collect()}
+    assert got.pop(9) == 0
+    for k, n in sizes.items():
+        assert abs(got[k] - n) <= 0.1 * n

@@ -33,6 +33,10 @@ LINES = [
     ('{"dmpId":"u10","country":"LT","utcDays":20440,"gender":2.5}', "bad_gender"),
     ('{"dmpId":"u11","country":"LT","utcDays":20440,"keywords":[1,"2"]}', "bad_keywords"),
     ('{"dmpId":"u12","country":"LT","utcDays":20440,"city":5}', "bad_city"),
+    ('{"dmpId":"u13","country":"LT","utcDays":20440} trailing', "not_json"),
+    ('{"dmpId":"u14","country":"LT","utcDays":20440}{"dmpId":"u15","country":"LT","utcDays":20440}', "not_json"),
+    ('{"dmpId":"u16","country":"LT","utcDays":20440},{"dmpId":"u17"}', "not_json"),
+    ('{"dmpId":"u18","country":"LT","utcDays":20440,"gender":2.0000001}', "bad_gender"),
 ]
 
 
@@ -72,6 +76,21 @@ def test_build_day_job_quarantines_and_replaces(spark, odd, scratch):
     assert q.count() == sum(1 for r in day_rows if not brute.valid(r))
 
 
+def test_a_rerun_without_valid_records_leaves_no_profiles(spark, odd, scratch):
+    log = read_visit_log(spark, odd)
+    day = log.agg(F.max("log_day")).first()[0]
+    own = log.where(F.col("log_day") == day)
+    json_logs.write_visit_logs(own, f"{scratch}/good")
+    json_logs.write_visit_logs(own.withColumn("country", F.lit(None).cast("string")), f"{scratch}/bad")
+    assert build_day_job(spark, f"{scratch}/good", day, f"{scratch}/history", f"{scratch}/q").profile_count > 0
+    again = build_day_job(spark, f"{scratch}/bad", day, f"{scratch}/history", f"{scratch}/q")
+    assert again.profile_count == 0 and again.profiles.count() == 0
+    rebuild_days_job(spark, log, f"{scratch}/h")
+    rebuilt = rebuild_days_job(spark, own.withColumn("dmpId", F.lit(None).cast("string")), f"{scratch}/h")
+    assert rebuilt.count() == 0
+    assert store.read_history(spark, f"{scratch}/h").where(F.col("snapshotDay") != day).count() > 0
+
+
 def test_rebuild_replaces_only_its_days(spark, odd, scratch):
     log = read_visit_log(spark, odd)
     days = sorted(r[0] for r in log.select("log_day").distinct().collect())
@@ -109,6 +128,37 @@ def test_fold_refuses_a_folded_day_and_matches_merge(spark, odd, scratch):
     assert folded.count() == merged.count()
 
 
+def test_a_day_that_arrives_late_is_folded_or_refused(spark, odd, scratch):
+    life, daily = read_lifetime(spark, odd), read_daily(spark, odd)
+    days = sorted(r[0] for r in daily.select("snapshotDay").distinct().collect())[:3]
+    early, late = daily.where(F.col("snapshotDay").isin(days[0], days[2])), daily.where(F.col("snapshotDay").isin(days))
+    LT.fold_days(spark, life, early, f"{scratch}/sum", "sum")
+    got = LT.fold_days(spark, life, late, f"{scratch}/sum", "sum")
+    assert store.folded_days(spark, f"{scratch}/sum") == [-1, days[0], days[2], days[1]]
+    want = LT.merge_history(life, late, "sum")
+    columns = ["dmpId", "pageViews", "firstSeen", "lastSeen", F.array_sort(F.map_entries("siteIds")).alias("sites")]
+    assert sorted(got.select(columns).collect()) == sorted(want.select(columns).collect())
+    LT.fold_days(spark, life, early, f"{scratch}/latest", "latest")
+    with pytest.raises(ValueError):
+        LT.fold_days(spark, life, late, f"{scratch}/latest", "latest")
+
+
+def test_merge_deals_the_profiles_once(spark, odd):
+    plan = LT.merge_history(read_lifetime(spark, odd), read_daily(spark, odd), "sum")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_segment_members_are_written_and_replaced(spark, odd, scratch):
+    from audiencelake.plans import audience
+
+    out = f"{scratch}/members"
+    audience.segment_members(spark, odd, days=30, out_path=out)
+    audience.segment_members(spark, odd, country="none", out_path=out)
+    assert spark.read.parquet(out).count() == 0
+    got = audience.segment_members(spark, odd, country="LT", site_id=1, days=400, out_path=out)
+    assert got.columns == ["dmpId"] and spark.read.parquet(out).count() == got.count()
+
+
 @pytest.mark.parametrize("mode", ["sum", "latest"])
 def test_fold_days_restart_continues(spark, odd, scratch, mode):
     life, daily = read_lifetime(spark, odd), read_daily(spark, odd)

@@ -64,3 +64,11 @@ def test_lookalike_never_returns_seed_users(spark, sf001):
     seed = profiles.select("dmpId").distinct().orderBy("dmpId").limit(30)
     got = {r["dmpId"] for r in Au.lookalike(profiles, seed, n=50).collect()}
     assert got and not got & {r["dmpId"] for r in seed.collect()}
+
+
+def test_a_token_of_a_single_user_still_counts_for_clusters(spark):
+    """Made-up users who share no site: each must still have features of its own."""
+    from audiencelake.operators.audiences import interest_clusters
+
+    users = spark.createDataFrame([(f"u{i}", {i: 1}, {}) for i in range(4)], "dmpId string, siteIds map<int,int>, keywords map<int,int>")
+    assert len({r["cluster"] for r in interest_clusters(users, k=4).collect()}) == 4

@@ -115,14 +115,14 @@ def test_merge_matches_brute_force(spark, odd, mode):
             assert got[k][c] == want[k][c], (k, c, mode)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
-def test_sum_merge_of_any_split_equals_merge_of_all(spark, odd, broadcast_rows):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
+def test_sum_merge_of_any_split_equals_merge_of_all(spark, odd, broadcast_bytes):
     daily = read_daily(spark, odd)
     days = sorted(r[0] for r in daily.select("snapshotDay").distinct().collect())
     mid = days[len(days) // 2]
     first = merge_history(None, daily.where(F.col("snapshotDay") < mid), SUM)
     second = merge_history(None, daily.where(F.col("snapshotDay") >= mid), SUM)
-    folded = combine_profiles(first, second, SUM, broadcast_rows=broadcast_rows)
+    folded = combine_profiles(first, second, SUM, broadcast_bytes=broadcast_bytes)
     assert _profiles(folded) == _profiles(merge_history(None, daily, SUM))
 
 
