@@ -70,9 +70,10 @@ class Segmenter:
                 into[end].append((start, own, score))
                 forward[end] = max(forward[end], forward[start] + score)
         # A path from the end back to `at` costs what it has so far plus the best way on, which is known exactly.
-        heap, order, out = [(-forward[-1], 0, len(word), 0.0, None)], 1, []
+        # Among equal costs the path that has come furthest goes first; else a run of one letter has countless paths to try.
+        heap, order, out = [(0.0, len(word), 0, 0.0, None)], 1, []
         while heap and len(out) < n:
-            _, _, at, behind, path = heapq.heappop(heap)
+            _, at, _, behind, path = heapq.heappop(heap)
             if at == 0:
                 pieces = []
                 while path:
@@ -81,7 +82,7 @@ class Segmenter:
                 out.append((behind, pieces))
                 continue
             for start, own, score in into[at]:
-                heapq.heappush(heap, (-(forward[start] + score + behind), order, start, score + behind, (own, path)))
+                heapq.heappush(heap, (round(-(forward[start] + score + behind), 6), start, order, score + behind, (own, path)))
                 order += 1
         return out
 
