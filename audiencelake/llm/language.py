@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencelake.llm.common import read_table
-from audiencelake.llm.pieces import Pieces, by_length, default_vocabulary, in_parts
+from audiencelake.llm.pieces import Pieces, by_length, default_vocabulary, in_parts, numbered
 
 #: Labelled texts of each language that a model learns from, on average.
 TRAINING_ROWS = 400
@@ -53,15 +53,14 @@ class LanguageModel:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """``lang`` and ``score``: the likeliest language and its share, by the mean over the words."""
-        found = [letter_words(t) for t in texts]
-        sizes = np.array([len(w) for w in found], np.int64)
+        coded, places = numbered(letter_words(t) for t in texts)
+        sizes = np.array([len(c) for c in coded], np.int64)
         out = pd.DataFrame({"lang": UNKNOWN, "score": np.zeros(len(texts))})
         full = np.flatnonzero(sizes)
         if len(full) and self.languages:
-            codes, words = pd.factorize(np.array([w for ws in found for w in ws], object))
-            places = {w: i for i, w in enumerate(words)}
-            likely = np.empty((len(words), len(self.languages)))
-            for group in by_length(words):
+            codes = np.concatenate(coded)
+            likely = np.empty((len(places), len(self.languages)))
+            for group in by_length(places):
                 likely[[places[w] for w in group]] = self.score(group)
             starts = (np.cumsum(sizes) - sizes)[full]
             mean = np.stack([np.add.reduceat(likely[codes, k], starts) for k in range(len(self.languages))], axis=1) / sizes[full, None]
@@ -105,7 +104,7 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.concat([shared.value.predict(part) for part in in_parts(texts)], ignore_index=True)
+            yield from map(shared.value.predict, in_parts(texts))
 
     return df.withColumn("_found", predict(F.col(text))).withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -47,6 +48,19 @@ class Pieces:
         other = self.special | set(self.byte_ids)
         return {p: i for i, p in enumerate(self.pieces) if i not in other}
 
+    @cached_property
+    def spelled(self) -> list[bytes]:
+        """The bytes that each piece stands for; special pieces have none."""
+        out = [b"" if i in self.special else p.encode() for i, p in enumerate(self.pieces)]
+        for value, i in enumerate(self.byte_ids):
+            out[i] = bytes([value])
+        return out
+
+    def text(self, ids: np.ndarray) -> str:
+        """What a sequence of pieces decodes to, without the space that encoding puts first."""
+        spelled = self.spelled
+        return b"".join([spelled[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
+
     @cached_property
     def longest(self) -> int:
         return max(map(len, self.ids))
@@ -106,8 +120,15 @@ def by_length(words: Iterable[str]) -> Iterator[list[str]]:
     return iter(out.values())
 
 
-def in_parts(texts: pd.Series, chars: int = 8_000_000) -> Iterator[pd.Series]:
+def in_parts(texts: pd.Series, chars: int = 2_000_000) -> Iterator[pd.Series]:
     """``texts`` in parts of about ``chars`` characters, so that a batch of long texts is not taken apart all at once."""
     part = np.cumsum(texts.str.len().fillna(0).to_numpy(np.int64)) // chars
     for _, rows in texts.groupby(part):
         yield rows
+
+
+def numbered(texts: Iterable[list[str]]) -> tuple[list[np.ndarray], dict[str, int]]:
+    """The words of each text as numbers, and the number of each distinct word. Repeated words are not kept."""
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for words in texts], numbers

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencelake.llm.common import read_table
-from audiencelake.llm.pieces import Pieces, by_length, codes, default_vocabulary, in_parts
+from audiencelake.llm.pieces import Pieces, by_length, codes, default_vocabulary, in_parts, numbered
 
 #: Segmentations of a text, the best included.
 N_BEST = 3
@@ -30,7 +30,7 @@ WORD = re.compile(r" *[^ ]+| +\Z")
 #: Words above this length are searched one at a time.
 LONG = 64
 
-ENCODED = "pieces array<int>, score double, others array<struct<score: double, changes: array<struct<start: int, end: int, pieces: array<int>>>>>"
+ENCODED = "pieces array<int>, score double, others array<struct<score: double, changes: array<struct<start: int, end: int, pieces: array<int>>>>>, exact boolean"
 
 
 class Segmenter:
@@ -118,10 +118,9 @@ class Segmenter:
         return np.array([f[0][0] for f in found]), np.array(lead), np.array([len(f[0][1]) for f in found]), np.array([i for f in found for i in f[0][1]])
 
     def encode(self, texts: pd.Series, n: int) -> pd.DataFrame:
-        """Rows as in ``ENCODED``: the best pieces, and how each next best segmentation differs from them."""
-        found = [WORD.findall(" " + t) if t else [] for t in texts]
-        coded, words = pd.factorize(np.array([w for ws in found for w in ws], object))
-        places = {w: i for i, w in enumerate(words)}
+        """``pieces``, ``score`` and ``others`` of ``ENCODED``: the best pieces, and how each next best segmentation differs from them."""
+        coded, places = numbered(WORD.findall(" " + t) if t else [] for t in texts)
+        words = list(places)
         score, lead = np.empty((2, len(words)))
         lengths, starts = np.zeros((2, len(words)), np.int64)
         flat, filled = [], 0
@@ -135,19 +134,17 @@ class Segmenter:
                     flat.append(pieces)
                     filled += len(pieces)
         flat = np.concatenate(flat).astype(np.int32) if flat else np.empty(0, np.int32)
-        out, begin = [], 0
-        for own in found:
-            c = coded[begin:begin + len(own)]
-            begin += len(own)
+        out = []
+        for c in coded:
             ends = np.cumsum(lengths[c])
             ids = flat[np.arange(ends[-1] if len(c) else 0) + np.repeat(starts[c] - ends + lengths[c], lengths[c])]
             close = np.argsort(lead[c], kind="stable")[:n - 1] if len(c) < 50 else _smallest(lead[c], n - 1)
-            out.append((ids, float(score[c].sum()), self._others(own, close, ends, float(score[c].sum()), n)))
+            out.append((ids, float(score[c].sum()), self._others([words[c[i]] for i in close], close, ends, float(score[c].sum()), n)))
         return pd.DataFrame(out, columns=["pieces", "score", "others"])
 
     def _others(self, words: list[str], close: np.ndarray, ends: np.ndarray, total: float, n: int) -> list[dict]:
-        """The second to nth best of a text, from the segmentations of the words whose best ones lead by least."""
-        choices = [self.nbest(words[i], n) for i in close]
+        """The second to nth best of a text, from the segmentations of ``words``, at places ``close``, whose best ones lead by least."""
+        choices = [self.nbest(w, n) for w in words]
         heap, seen, out = [(0.0, (0,) * len(close))], {(0,) * len(close)}, []
         while heap and len(out) < n:
             loss, taken = heapq.heappop(heap)
@@ -168,34 +165,32 @@ def _smallest(values: np.ndarray, n: int) -> np.ndarray:
 
 
 def encode(df: DataFrame, vocabulary: Pieces, text: str = "text", n: int = N_BEST) -> DataFrame:
-    """``df`` with ``pieces``, ``score`` and ``others``, which replace columns of these names.
+    """``df`` with ``pieces``, ``score``, ``others`` and ``exact``, which replace columns of these names.
 
     ``others`` has the next best segmentations: the score, and the places where
-    ``pieces`` must be changed. NULL and empty texts have no pieces.
+    ``pieces`` must be changed. ``exact`` says that the pieces, decoded at once,
+    give the text again. NULL and empty texts have no pieces.
     """
-    shared = df.sparkSession.sparkContext.broadcast(Segmenter(vocabulary).vocabulary)
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf(ENCODED)
     def segment(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         segmenter = Segmenter(shared.value)
         for texts in batches:
-            yield pd.concat([segmenter.encode(part, n) for part in in_parts(texts)], ignore_index=True)
+            for part in in_parts(texts):
+                out = segmenter.encode(part, n)
+                yield out.assign(exact=[shared.value.text(ids) == (t or "") for ids, t in zip(out["pieces"], part, strict=True)])
 
-    return df.withColumn("_encoded", segment(F.col(text))).withColumns({c: F.col(f"_encoded.{c}") for c in ("pieces", "score", "others")}).drop("_encoded")
+    return df.withColumn("_encoded", segment(F.col(text))).withColumns({c: F.col(f"_encoded.{c}") for c in ("pieces", "score", "others", "exact")}).drop("_encoded")
 
 
 def decode(pieces: Column, vocabulary: Pieces) -> Column:
     """The text of an array of piece ids; NULL is decoded as empty."""
-    texts = [p.encode() for p in vocabulary.pieces]
-    for value, i in enumerate(vocabulary.byte_ids):
-        texts[i] = bytes([value])
-    for i in vocabulary.special:
-        texts[i] = b""
 
     @F.pandas_udf("string")
     def join(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for ids in batches:
-            yield pd.Series([b"".join([texts[i] for i in own.tolist()]).decode("utf-8", "replace")[1:] if own is not None else "" for own in ids], dtype=object)
+            yield pd.Series(["" if own is None else vocabulary.text(own) for own in ids], dtype=object)
 
     return join(pieces)
 
@@ -206,6 +201,5 @@ def segmented_documents(spark: SparkSession, data_dir: str, vocabulary: str | No
 
 
 def segment_texts(docs: DataFrame, vocabulary: Pieces) -> DataFrame:
-    """doc_id, n_pieces, pieces, score, others and ``exact``: the pieces decode to the text."""
-    df = encode(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), vocabulary)
-    return df.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "score", "others", (decode(F.col("pieces"), vocabulary) == F.col("text")).alias("exact"))
+    """doc_id, n_pieces, pieces, score, others and ``exact``."""
+    return encode(docs.select("doc_id", "text"), vocabulary).select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "score", "others", "exact")
