@@ -106,7 +106,9 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
         for texts in batches:
             yield from map(shared.value.predict, in_parts(texts))
 
-    return df.withColumn("_found", predict(F.col(text))).withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    # A filter on the result would otherwise run the model a second time.
+    once = predict.asNondeterministic()
+    return df.withColumn("_found", once(F.col(text))).withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
 
 
 def document_languages(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
