@@ -13,7 +13,6 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +28,8 @@ N_BEST = 3
 WORD = re.compile(r" *[^ ]+| +\Z")
 #: Words above this length are searched one at a time.
 LONG = 64
+#: Words whose next best segmentations are remembered at a time.
+REMEMBERED = 50_000
 
 ENCODED = "pieces array<int>, score double, others array<struct<score: double, changes: array<struct<start: int, end: int, pieces: array<int>>>>>, exact boolean"
 
@@ -42,7 +43,7 @@ class Segmenter:
         self.scores = -np.log(rank + 1) - np.log((1 / (rank + 1)).sum())
         #: A letter that is no piece is spelled in bytes, each less likely than any piece.
         self.byte_score = float(self.scores.min()) - 1
-        self.nbest = lru_cache(50_000)(self._nbest)
+        self.known: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
 
     def spell(self, letter: str) -> list[int]:
         return [self.vocabulary.byte_ids[b] for b in letter.encode("utf-8", "replace")]
@@ -61,6 +62,16 @@ class Segmenter:
                 own = self.spell(word[start])
                 yield end, own, self.byte_score * len(own)
 
+    def nbest(self, word: str, n: int) -> list[tuple[float, list[int]]]:
+        """``_nbest``, which remembers all but long words."""
+        if len(word) > LONG:
+            return self._nbest(word, n)
+        if (word, n) not in self.known:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[word, n] = self._nbest(word, n)
+        return self.known[word, n]
+
     def _nbest(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a word, or all if there are fewer, with their scores."""
         forward = [0.0] + [-np.inf] * len(word)
