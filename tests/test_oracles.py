@@ -6,6 +6,7 @@ from audiencelake.plans import audience as A
 from audiencelake.plans import daily as D
 from audiencelake.plans import publish as P
 from audiencelake.plans import reports as R
+from audiencelake.plans import upkeep as U
 from oracle import assert_same
 
 CASES = [
@@ -50,6 +51,8 @@ CASES = [
     (R.daily_profile_counts, R.DAILY_PROFILE_COUNTS_SQL),
     (R.profile_consistency_check, R.PROFILE_CONSISTENCY_CHECK_SQL),
     (D.write_visit_logs, D.WRITE_VISIT_LOGS_SQL),
+    (U.expire_stale_interests, U.EXPIRE_STALE_INTERESTS_SQL),
+    (U.user_main_attributes, U.USER_MAIN_ATTRIBUTES_SQL),
 ]
 
 
