@@ -2,19 +2,14 @@
 
 * Reach per site uses HLL sketches, which keep small sets as lists, so a site
   with few users takes little memory.
-* Heavy-hitter keywords use Misra-Gries summaries: each partition streams its
-  Arrow batches through a summary of at most ``k`` counters, and the partition
-  summaries are merged by adding counters and subtracting the (k+1)-th largest
-  (a mergeable summary whose counts undercount by at most N/(k+1)).
+* Heavy-hitter keywords use one frequent-items sketch, which counts each keyword
+  to within 3.5/``TRACKED`` of all occurrences.
 * Page-view quantiles use ``percentile_approx`` (rank error 1/accuracy).
 * Segment sizes use one HLL sketch per requested segment.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +20,8 @@ from audiencelake.operators.analytics import visit_keywords
 SEGMENT_LG_K = 12
 #: 2^14 counters err by about 1%.
 REACH_LG_K = 14
+#: Keywords that the frequent-items sketch counts at a time.
+TRACKED = 10_000
 
 
 def approx_site_reach(visits: DataFrame, lg_config_k: int = REACH_LG_K) -> DataFrame:
@@ -35,43 +32,19 @@ def approx_site_reach(visits: DataFrame, lg_config_k: int = REACH_LG_K) -> DataF
     )
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[int, int] = {}
-        total = 0
-        for b in batches:
-            total += len(b)
-            for key, c in b["keyword"].value_counts().items():
-                counters[int(key)] = counters.get(int(key), 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        rows = [(key, c) for key, c in counters.items()] + [(None, total)]
-        yield pd.DataFrame(rows, columns=["keyword", "count"]).astype({"keyword": "Int64", "count": "int64"})
-
-    return summarize
-
-
-def approx_top_keywords(visits: DataFrame, k: int = 2000, max_rows: int = 100, support: float = 0.01) -> DataFrame:
+def approx_top_keywords(visits: DataFrame, max_rows: int = 100, support: float = 0.01, tracked: int = TRACKED) -> DataFrame:
     """Keywords with at least ``support`` of all (visit, distinct keyword) occurrences, estimated in one pass.
 
-    Estimates undercount by at most N/(k+1). A keyword is reported when its
-    estimate reaches ``support * N - N/(k+1)``, so every keyword at or above the
-    support is reported and none far below it.
+    A keyword is reported from nine tenths of the support on, so that none at or
+    above it is missed through the error of the sketch.
     """
-    occ = visits.select(F.explode(visit_keywords(visits)).alias("keyword"))
-    summaries = occ.mapInPandas(_misra_gries(k), "keyword long, count long")
-    merged = summaries.groupBy("keyword").agg(F.sum("count").alias("c"))
-    # Two scalars read on the driver: the occurrence total and the merge cut.
-    n = merged.where(F.col("keyword").isNull()).select("c").first()
-    n = int(n[0]) if n and n[0] is not None else 0
-    counters = merged.where(F.col("keyword").isNotNull())
-    top = counters.orderBy(F.desc("c")).limit(k + 1).agg(F.count(F.lit(1)).alias("m"), F.min("c").alias("cut")).first()
-    cut = int(top["cut"]) if top["m"] > k else 0
-    threshold = support * n - n / (k + 1)
-    est = counters.select(F.col("keyword").cast("int"), (F.col("c") - F.lit(cut)).cast("double").alias("visits_estimate"))
+    occurrences = visits.select(F.explode(visit_keywords(visits)).alias("keyword"))
+    found = occurrences.agg(F.expr(f"approx_top_k(keyword, {2 * max_rows}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
     return (
-        est.where((F.col("visits_estimate") >= F.lit(threshold)) & (F.col("visits_estimate") > 0))
+        found.select(F.explode("top").alias("t"), "n")
+        .select(F.col("t.item").cast("int").alias("keyword"), F.col("t.count").cast("double").alias("visits_estimate"), "n")
+        .where(F.col("visits_estimate") >= 0.9 * support * F.col("n"))
+        .drop("n")
         .orderBy(F.desc("visits_estimate"), "keyword")
         .limit(max_rows)
     )

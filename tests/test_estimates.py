@@ -46,7 +46,7 @@ def test_top_keywords_heavy_hitters(spark, sf001):
     v = valid_visits(read_visit_log(spark, sf001))
     exact = {r["keyword"]: r["visits"] for r in A.keyword_reach(v).collect()}
     n = sum(exact.values())
-    got = {r["keyword"]: r["visits_estimate"] for r in S.approx_top_keywords(v, k=200).collect()}
+    got = {r["keyword"]: r["visits_estimate"] for r in S.approx_top_keywords(v).collect()}
     assert len(got) <= 100
     for k, c in exact.items():
         if c >= n / 100:
@@ -54,7 +54,16 @@ def test_top_keywords_heavy_hitters(spark, sf001):
         if c < n / 200:
             assert k not in got
     for k, e in got.items():
-        assert abs(e - exact[k]) <= n / 1000 + n / 201
+        assert abs(e - exact[k]) <= n / 1000
+    assert S.approx_top_keywords(v.limit(0)).count() == 0
+
+
+def test_top_keywords_beyond_what_the_sketch_holds(spark):
+    """Far more keywords than the sketch counts at a time, of which three are frequent."""
+    ids = spark.range(300_000).select(F.array(F.col("id").cast("int") + 10, F.when(F.col("id") % 20 < 3, (F.col("id") % 20).cast("int"))).alias("keywords"), F.col("id").cast("string").alias("dmpId"))
+    visits = ids.withColumn("keywords", F.array_compact("keywords"))
+    got = {r["keyword"]: r["visits_estimate"] for r in S.approx_top_keywords(visits).collect()}
+    assert set(got) == {0, 1, 2} and all(abs(e - 15_000) <= 345 for e in got.values())
 
 
 def test_quantiles_rank_error(spark, sf001):
