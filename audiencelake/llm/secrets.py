@@ -10,7 +10,9 @@ keys and random passwords cost nearly their full length.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -76,18 +78,25 @@ def find_secrets(text: str, novelty: Novelty, least: float = NOVELTY) -> list[tu
     for kind, pattern, group, length in PATTERNS:
         if FIRST_LOOK[kind].search(text):
             found += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= length]
-    seen = 0
+    found.sort(key=lambda x: x[1])
+    starts, reached = [x[1] for x in found], list(accumulate((x[2] for x in found), max))
+    seen, ahead = 0, None
     for word in CONTEXT.finditer(text):
         begin = max(seen, word.end())
-        for m in CANDIDATE.finditer(text, begin):
-            if m.start() > word.end() + REACH:
-                break
-            seen = m.end()
-            if any(start < m.end() and m.start() < end for _, start, end in found):
+        # A candidate out of reach of one word is kept for the next, so that no part of the text is searched twice.
+        if ahead is None or ahead.start() < begin:
+            ahead = CANDIDATE.search(text, begin)
+        while ahead and ahead.start() <= word.end() + REACH:
+            m, seen = ahead, ahead.end()
+            ahead = CANDIDATE.search(text, seen)
+            before = bisect_left(starts, m.end())
+            if before and reached[before - 1] > m.start():
                 continue
             around = text[max(0, m.start() - AROUND):m.start()] + text[m.end():m.end() + AROUND]
             if novelty.of(m.group(), around) >= least:
                 found.append(("novel", *m.span()))
+        if ahead is None:
+            break
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
