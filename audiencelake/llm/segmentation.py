@@ -30,6 +30,8 @@ WORD = re.compile(r" *[^ ]+| +\Z")
 LONG = 64
 #: Words whose next best segmentations are remembered at a time.
 REMEMBERED = 50_000
+#: Characters encoded at a time. Each distinct word among them is searched once.
+PART = 6_000_000
 
 ENCODED = "pieces array<int>, score double, others array<struct<score: double, changes: array<struct<start: int, end: int, pieces: array<int>>>>>, exact boolean"
 
@@ -43,6 +45,8 @@ class Segmenter:
         self.scores = -np.log(rank + 1) - np.log((1 / (rank + 1)).sum())
         #: A letter that is no piece is spelled in bytes, each less likely than any piece.
         self.byte_score = float(self.scores.min()) - 1
+        #: Letters that are a piece or take one byte to spell.
+        self.letters = frozenset(map(chr, range(128))).union(p for p in vocabulary.ids if len(p) == 1)
         self.known: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
 
     def spell(self, letter: str) -> list[int]:
@@ -50,7 +54,7 @@ class Segmenter:
 
     def plain(self, word: str) -> bool:
         """Not too long, and without letters that take several bytes to spell: such words are searched side by side."""
-        return len(word) <= LONG and (word.isascii() or all(c in self.vocabulary.ids or c.isascii() for c in word))
+        return len(word) <= LONG and self.letters.issuperset(word)
 
     def _edges(self, word: str, start: int) -> Iterator[tuple[int, list[int], float]]:
         """(end, pieces, score) of what can begin at ``start``."""
@@ -188,7 +192,7 @@ def encode(df: DataFrame, vocabulary: Pieces, text: str = "text", n: int = N_BES
     def segment(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         segmenter = Segmenter(shared.value)
         for texts in batches:
-            for part in in_parts(texts):
+            for part in in_parts(texts, PART):
                 out = segmenter.encode(part, n)
                 yield out.assign(exact=[shared.value.text(ids) == (t or "") for ids, t in zip(out["pieces"], part, strict=True)])
 
