@@ -182,7 +182,8 @@ def site_overlap_pairs(visits: DataFrame, n: int, start_sites: int = 400) -> Dat
     is at least t, no pair outside can enter the top n. Otherwise the count is
     repeated once with t = T, which is then exact because the n-th best can
     only grow when more pairs are counted. The first threshold keeps the
-    ``start_sites`` most visited sites.
+    ``start_sites`` most visited sites; it is halved while fewer than n pairs
+    are found.
     """
     user_sites = checkpointed(visits.where(F.col("siteId").isNotNull()).select("dmpId", "siteId").distinct())
     site_users = checkpointed(user_sites.groupBy("siteId").agg(F.count(F.lit(1)).alias("users")))
@@ -195,6 +196,6 @@ def site_overlap_pairs(visits: DataFrame, n: int, start_sites: int = 400) -> Dat
         found = top.agg(F.count(F.lit(1)).alias("k"), F.min("shared").alias("t")).first()
         if threshold == 1 or (found["k"] == n and found["t"] >= threshold):
             break
-        threshold = 1 if found["k"] < n else max(int(found["t"]), 1)
+        threshold = threshold // 2 if found["k"] < n else max(int(found["t"]), 1)
     w = Window.orderBy(F.desc("shared"), "site_a", "site_b")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "site_a", "site_b", "shared")
