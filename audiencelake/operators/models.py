@@ -163,7 +163,8 @@ def yob_inference(visits: DataFrame, folds: int = 5) -> DataFrame:
     known_band is the band holding most of the user's visits with a stated
     code (NULL when none or tied); predictions are cross-fitted, so users with
     a stated code are scored by models that never saw it, and users without one
-    get a band from their sites and keywords.
+    get a band from their sites and keywords. predicted_band is NULL for all
+    users when sites and keywords tell nothing about birth years.
     """
     bands = visits.select("dmpId", yob_band(F.col("yob")).alias("band")).where(F.col("band").isNotNull())
     per = bands.groupBy("dmpId", "band").agg(F.count(F.lit(1)).alias("n"))
@@ -176,7 +177,7 @@ def yob_inference(visits: DataFrame, folds: int = 5) -> DataFrame:
     labels = known.where(F.col("label").isNotNull())
     scores = checkpointed(naive_bayes_cross_fit(feats, labels, users, classes, folds))
     weight = best_likelihood_weight(scores, labels, classes)
-    pred = scores.select("dmpId", predict(scores, classes, weight).alias("predicted"))
+    pred = scores.select("dmpId", F.when(F.lit(weight > 0), predict(scores, classes, weight)).alias("predicted"))
     return (
         users.join(pred, "dmpId", "left")
         .join(known, "dmpId", "left")
@@ -190,11 +191,13 @@ LIKELIHOOD_WEIGHTS = (0.0, 0.003, 0.01, 0.03, 0.1, 0.3, 1.0)
 def best_likelihood_weight(scores: DataFrame, labels: DataFrame, classes: list[int], weights=LIKELIHOOD_WEIGHTS) -> float:
     """The likelihood weight with the best cross-fitted accuracy on labeled users.
 
-    Weight 0 predicts the prior's class, so the chosen model is never worse on
-    held-out users than always guessing the most common class. All weights are
-    scored in one aggregation; only the winning weight returns to the driver.
+    It is 0, which always guesses the most common class, unless another weight
+    is better by two standard errors. All weights are scored in one aggregation;
+    only their accuracies return to the driver.
     """
     j = scores.join(labels, "dmpId")
-    acc = j.agg(*[F.avg((predict(j, classes, w) == F.col("label")).cast("double")).alias(f"w{i}") for i, w in enumerate(weights)]).first()
-    best = max(range(len(weights)), key=lambda i: (acc[f"w{i}"] or 0.0, -i))
-    return weights[best]
+    acc = j.agg(F.count("*").alias("n"), *[F.avg((predict(j, classes, w) == F.col("label")).cast("double")).alias(f"w{i}") for i, w in enumerate(weights)]).first()
+    if not acc["n"]:
+        return 0.0
+    best, guess = max(range(len(weights)), key=lambda i: (acc[f"w{i}"], -i)), acc[f"w{weights.index(0.0)}"]
+    return weights[best] if acc[f"w{best}"] > guess + 2 * (guess * (1 - guess) / acc["n"]) ** 0.5 else 0.0

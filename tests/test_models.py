@@ -48,15 +48,23 @@ def test_lookalike_excludes_seed_and_ranks(spark, sf001):
     assert all(rows[i]["score"] >= rows[i + 1]["score"] for i in range(len(rows) - 1))
 
 
-def test_yob_never_worse_than_majority_band(spark, sf001):
+def test_yob_is_predicted_only_where_it_beats_the_majority_band(spark, sf001):
     y = M.yob_inference(valid_visits(read_visit_log(spark, sf001)))
     known = y.where(F.col("known_band").isNotNull())
     acc = known.agg(F.avg((F.col("predicted_band") == F.col("known_band")).cast("double"))).first()[0]
     majority = known.groupBy("known_band").count().agg(F.max("count")).first()[0] / known.count()
-    assert acc >= majority - 1e-9
+    assert acc > majority if acc is not None else y.where("predicted_band IS NOT NULL").count() == 0
     assert y.count() == valid_visits(read_visit_log(spark, sf001)).select("dmpId").distinct().count()
 
 
+def test_yob_follows_sites_that_tell_it(spark):
+    """Made-up users whose site gives their birth-year band away, every fifth without a stated one."""
+    rows = [(f"u{i}", i % 3 + 1, [], None if i % 5 == 0 else 20 * (i % 3) + 5) for i in range(300)]
+    visits = spark.createDataFrame(rows, "dmpId string, siteId int, keywords array<int>, yob int")
+    got = {r["dmpId"]: r["predicted_band"] for r in M.yob_inference(visits).collect()}
+    assert got == {f"u{i}": ("1-20", "21-40", "41-60")[i % 3] for i in range(300)}
+
+
 def test_lookalike_never_returns_seed_users(spark, sf001):
     from audiencelake.operators import audiences as Au
 
