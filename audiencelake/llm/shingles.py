@@ -32,7 +32,9 @@ def word_hashes(text: str) -> np.ndarray:
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     values = _BYTES[data[starts[0]:]] * _PLACES[place % len(_PLACES)]
     if lengths.max() > len(_PLACES):
-        values = mix(values + (place // len(_PLACES)).astype(np.uint64))
+        # Only the places that go on; the hash of a word must not depend on the other words of the text.
+        far = place >= len(_PLACES)
+        values[far] = mix(values[far] + (place[far] // len(_PLACES)).astype(np.uint64))
     values[~ink[starts[0]:]] = 0
     return mix(np.add.reduceat(values, starts - starts[0]))
 
