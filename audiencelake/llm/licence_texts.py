@@ -1,5 +1,36 @@
 """Licence texts and notices to look for, by SPDX identifier. Several texts may stand for one licence."""
 
+#: The opening and the conditions of the BSD licences; BSD-2-Clause ends after the second.
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: ",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+    "from this software without specific prior written permission.",
+)
+#: The GNU licences share one notice and differ in their name and version only.
+GNU = (
+    ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+)
+GNU_NOTICE = """
+    This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License
+    as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+    version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+    implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more
+    details."""
+#: Terms and versions of the Creative Commons licences.
+CC = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _cc_name(terms: str, version: str) -> str:
+    words = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives" if version == "4.0" else "NoDerivs"}
+    return f"{'-'.join(words[t] for t in terms.split('-'))} {version} {CC_VERSIONS[version]}"
+
+
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -23,33 +54,17 @@ TEMPLATES = (
         "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
         specific language governing permissions and limitations under the License."""),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("BSD-3-Clause", """
-        Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
-        following conditions are met: Redistributions of source code must retain the above copyright notice, this list
-        of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
-        notice, this list of conditions and the following disclaimer in the documentation and/or other materials
-        provided with the distribution. Neither the name of the copyright holder nor the names of its contributors may
-        be used to endorse or promote products derived from this software without specific prior written permission."""),
+    *((f"BSD-{n}-Clause", text) for n in (2, 3) for text in (" ".join(BSD[:n + 1]), BSD[0] + " ".join(f"{i}. {BSD[i]}" for i in range(1, n + 1)))),
     ("ISC", """
         Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """
-        This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
-        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-        General Public License for more details."""),
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {version}.") for name, kind, version in GNU),
+    *((name, GNU_NOTICE.format(work=work, kind=kind, version=version)) for name, kind, version in GNU for work in ("program", "library")),
     ("MPL-2.0", """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *((f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}.") for terms in CC for version in CC_VERSIONS),
+    *((f"CC-{terms}-{version}", f"This work is licensed under a Creative Commons {_cc_name(terms, version)} License.") for terms in CC for version in CC_VERSIONS),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Proprietary", "All rights reserved."),
     ("Proprietary", "This document is confidential and proprietary. Unauthorized copying or distribution is prohibited."),

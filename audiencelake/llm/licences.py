@@ -53,7 +53,11 @@ class LicenceScanner:
         return coded[:-1] * self.base + coded[1:]
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
-        """(licence, Dice coefficient, start, end) of the best matches that do not overlap, by start in code points."""
+        """(licence, Dice coefficient, start, end) of the best matches that do not overlap, by start in code points.
+
+        The best match has the most shared pairs over those that only the passage or only the template has. So a
+        licence that is part of a longer one is found on its own, but not inside the longer one.
+        """
         low = normalized(text or "")
         pairs = self._pairs(self._coded(WORD.findall(low)))
         places = np.flatnonzero(self.used[pairs])
@@ -63,17 +67,18 @@ class LicenceScanner:
             hits = places[member[pairs[places]]]
             # A passage that shares h pairs has h pairs at least, so its coefficient is at most 2h / (h + size).
             if 2 * len(hits) >= self.dice * (len(hits) + size):
-                found += [(score, name, start, end) for score, start, end in self._passages(pairs, hits, own, size)]
+                # With s shared pairs, s - (size - s) - (length - s).
+                found += [(3 * shared - size - (end - start + 1), score, name, start, end) for score, shared, start, end in self._passages(pairs, hits, own, size)]
         if not found:
             return []
         words, taken, out = [m.span() for m in WORD.finditer(low)], [], []
-        for score, name, start, end in sorted(found, key=lambda f: (-f[0], f[2] - f[3], f[2], f[1])):
+        for _, score, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
             if all(end < a or b < start for a, b in taken):
                 taken.append((start, end))
                 out.append((name, score, words[start][0], words[end + 1][1]))
         return sorted(out, key=lambda f: f[2])
 
-    def _passages(self, pairs: np.ndarray, hits: np.ndarray, own: Counter, size: int) -> Iterator[tuple[float, int, int]]:
+    def _passages(self, pairs: np.ndarray, hits: np.ndarray, own: Counter, size: int) -> Iterator[tuple[float, int, int, int]]:
         """From each shared pair, the passage up to the last shared pair within the size bound that matches best."""
         # A longer passage than this cannot match, nor one that shares fewer pairs.
         longest, least = int((2 - self.dice) / self.dice * size), int(np.ceil(self.dice / (2 - self.dice) * size))
@@ -82,15 +87,15 @@ class LicenceScanner:
         for i in np.flatnonzero(within >= least):
             if hits[i] <= after:
                 continue
-            left, shared, best = own.copy(), 0, (0.0, 0)
+            left, shared, best = own.copy(), 0, (0.0, 0, 0)
             for end in hits[i:i + within[i]].tolist():
                 if left[int(pairs[end])] > 0:
                     left[int(pairs[end])] -= 1
                     shared += 1
-                    best = max(best, (2 * shared / (size + end - int(hits[i]) + 1), end))
+                    best = max(best, (2 * shared / (size + end - int(hits[i]) + 1), end, shared))
             if best[0] >= self.dice:
                 after = best[1]
-                yield best[0], int(hits[i]), after
+                yield best[0], best[2], int(hits[i]), after
 
 
 def scan_licences(df: DataFrame, text: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES, dice: float = DICE) -> DataFrame:
