@@ -36,14 +36,22 @@ FIRST_LOOK = {
 KINDS = [kind for kind, *_ in PATTERNS] + ["novel"]
 
 #: Words after which a value may be sensitive.
-CONTEXT = re.compile(r"passw(?:or)?d|passphrase|secret|token|credential|api_?key|private_?key|access_?key|bearer|authorization", re.I | re.A)
+CONTEXT = re.compile(r"passw(?:or)?d|passphrase|secret|token|credential|(?:api|private|access)[\x20_-]?key|bearer|authorization", re.I | re.A)
 #: Candidates start within so many characters after such a word.
 REACH = 80
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@#$%^&*-]{12,}")
+#: The rest of the first line of a key block, and its header lines; the reach starts after them.
+KEY_HEADER = re.compile(r"(?:\x20BLOCK)?-----(?:\s{1,9}[A-Za-z-]{1,40}:\x20[^\n]{0,200}(?=\n))*", re.A)
+#: Between two lines of one value: a line break, written out or escaped, with quotes, comment signs and the like.
+LINE_BREAK = re.compile(r"[^\w\n\\]{0,40}(?:\\|\n)\W{0,40}")
 #: Characters on either side that the compressor sees first.
 AROUND = 200
 #: Added compressed bytes per character from which a candidate is reported.
 NOVELTY = 0.7
+#: Least length of the lines of a wrapped value; shorter strings below each other are values or words of their own.
+LINE = 40
+#: By so much a line may fall short of that if the lines of its value reach it on average.
+LINE_SLACK = 0.1
 #: Primes the compressor: identifiers that surround credentials in code and settings.
 IDENTIFIERS = (
     "password passwd passphrase secret token credential credentials authorization bearer username user_name client_id "
@@ -68,11 +76,19 @@ class Novelty:
         return (size(around + candidate) - size(around)) / len(candidate)
 
 
+def _goes_on(text: str, lines: list[re.Match], m: re.Match) -> bool:
+    """Whether ``m`` is the next line of a value wrapped into lines of one length, of which only the last may be shorter."""
+    width, last = len(lines[0].group()), lines[-1]
+    return width >= LINE and len(last.group()) == width >= len(m.group()) and LINE_BREAK.fullmatch(text, last.end(), m.start()) is not None
+
+
 def find_secrets(text: str, novelty: Novelty, least: float = NOVELTY) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then kind; ends are exclusive code points.
 
     Pattern matches are leftmost and do not overlap others of their kind.
-    A novel span is reported where no pattern has found anything.
+    A novel span is reported where no pattern has found anything. A value that is
+    wrapped into lines of one length, such as a key block, is followed to its last
+    line, and each line is a span.
     """
     found = []
     for kind, pattern, group, length in PATTERNS:
@@ -86,15 +102,23 @@ def find_secrets(text: str, novelty: Novelty, least: float = NOVELTY) -> list[tu
         # A candidate out of reach of one word is kept for the next, so that no part of the text is searched twice.
         if ahead is None or ahead.start() < begin:
             ahead = CANDIDATE.search(text, begin)
-        while ahead and ahead.start() <= word.end() + REACH:
-            m, seen = ahead, ahead.end()
-            ahead = CANDIDATE.search(text, seen)
-            before = bisect_left(starts, m.end())
-            if before and reached[before - 1] > m.start():
-                continue
-            around = text[max(0, m.start() - AROUND):m.start()] + text[m.end():m.end() + AROUND]
-            if novelty.of(m.group(), around) >= least:
-                found.append(("novel", *m.span()))
+        header = KEY_HEADER.match(text, word.end())
+        reach = (header or word).end() + REACH
+        while ahead and ahead.start() <= reach:
+            lines = [ahead]
+            ahead = CANDIDATE.search(text, ahead.end())
+            while ahead and _goes_on(text, lines, ahead):
+                lines.append(ahead)
+                ahead = CANDIDATE.search(text, ahead.end())
+            seen, scores = lines[-1].end(), []
+            for m in lines:
+                before = bisect_left(starts, m.end())
+                if before and reached[before - 1] > m.start():
+                    continue
+                around = text[max(0, m.start() - AROUND):m.start()] + text[m.end():m.end() + AROUND]
+                scores.append((novelty.of(m.group(), around), m.span()))
+            whole = scores and sum(score for score, _ in scores) / len(scores) >= least
+            found += [("novel", *span) for score, span in scores if score >= least or whole and score >= least - LINE_SLACK]
         if ahead is None:
             break
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
