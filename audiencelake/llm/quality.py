@@ -28,6 +28,7 @@ class Rule:
     high: float = float("inf")
 
 
+#: For texts in English, German, French and Spanish: clean text in a language that shares few of the stop words breaks that rule.
 #: The measures of a document without words are NULL, and a NULL measure fails no rule; the length rule drops it.
 RULES = (
     Rule("length", "n_words", low=50),
@@ -95,7 +96,11 @@ def failures(rules: tuple[Rule, ...] = RULES) -> Column:
 
 
 def quality_filter(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``df`` with its measures, ``failed`` (names of broken rules) and ``kept`` (none broken)."""
+    """``df`` with its measures, ``failed`` (names of broken rules) and ``kept`` (none broken).
+
+    The default rules are for English, German, French and Spanish. For other
+    languages pass ``rules`` without the one named ``stop_words``.
+    """
     return measure(df, text).withColumn("failed", failures(rules)).withColumn("kept", F.size("failed") == 0)
 
 
