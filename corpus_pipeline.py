@@ -15,8 +15,13 @@ from audiencelake.llm.pieces import Pieces, default_vocabulary
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which a language is recognised; texts without a letter go. ``lang`` is filled in where it is missing."""
+    """Documents in which a language is recognised; texts without a letter go. ``lang`` is filled in where it is missing.
+
+    If no document has a ``lang``, there is nothing to learn from: all texts with a letter stay, and ``lang`` stays NULL.
+    """
     model = language.train(docs, Pieces.load(default_vocabulary()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
