@@ -8,6 +8,7 @@ probabilities of all of them, so that no single cut decides.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,12 @@ from audiencelake.llm.pieces import Pieces, by_length, default_vocabulary, in_pa
 
 #: Labelled texts of each language that a model learns from, on average.
 TRAINING_ROWS = 400
+#: Characters that count as part of a word in patterns but are no letters, such as fractions and circled numbers.
+OTHER_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 #: Runs of letters; longer ones are scored in parts, which keeps sums within the range of a double.
-LETTERS = re.compile(r"[^\W\d_]{1,40}")
+LETTERS = re.compile(rf"[^\W\d_{OTHER_NUMBERS}]{{1,40}}")
+#: A piece's probability is multiplied by this for each of its letters, so that no product of 41 letters falls out of the range of a double.
+LIFT = 1e7
 UNKNOWN = "und"
 #: Added to every piece count.
 SMOOTHING = 0.5
@@ -40,6 +45,8 @@ class LanguageModel:
         self.table = np.full((len(vocabulary.pieces) + 1, len(self.languages)), SMOOTHING)
         np.add.at(self.table, (counts["piece"].to_numpy(np.int64), counts["lang"].map(self.languages.index).to_numpy(np.int64)), counts["n"].to_numpy(np.float64))
         self.table /= self.table.sum(axis=0)
+        # The last row is for a single letter; a piece longer than any word never matches.
+        self.table *= LIFT ** np.minimum([*map(len, vocabulary.pieces), 1], 41)[:, None]
 
     def score(self, words: list[str]) -> np.ndarray:
         """Log-likelihood of each word in each language; ``words`` have equal length."""
@@ -49,7 +56,7 @@ class LanguageModel:
         for start, end, rows, found in self.vocabulary.edges(marked):
             # A single letter that is no piece has the last row.
             sums[end][rows] += sums[start][rows] * self.table[found]
-        return np.log(sums[-1])
+        return np.log(sums[-1]) - len(marked[0]) * np.log(LIFT)
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """``lang`` and ``score``: the likeliest language and its share, by the mean over the words."""

@@ -90,13 +90,15 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text: str = "text
         .groupBy("id", "text_hash").agg(F.collect_set("at").alias("_dropped"))
         .withColumnsRenamed({"id": "_id", "text_hash": "_text_hash"})
     )
-    split = df.withColumns({"_own": own, "_own_hash": F.xxhash64(whole), "_lines": F.split(whole, "\n")}).drop(text)
-    joined = split.join(dropped, (F.col("_own") == F.col("_id")) & (F.col("_own_hash") == F.col("_text_hash")), "left")
+    # The caller's columns travel as one, so that none of their names can clash.
+    rest = [c for c in df.columns if c != text]
+    split = df.select(own.alias("own"), F.xxhash64(whole).alias("own_hash"), F.split(whole, "\n").alias("lines"), F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"))
+    joined = split.join(dropped, (F.col("own") == F.col("_id")) & (F.col("own_hash") == F.col("_text_hash")), "left")
     gone = F.coalesce("_dropped", F.array().cast("array<int>"))
-    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone)
-    kept = F.when(F.col("_dropped").isNull(), F.array_join("_lines", "\n")).otherwise(F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n"))
-    columns = [kept.alias(text) if c == text else F.col(f"`{c}`") for c in df.columns if c not in ("n_lines", "n_dropped")]
-    return joined.select(*columns, F.size("_lines").cast("long").alias("n_lines"), F.size(gone).cast("long").alias("n_dropped"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
+    kept = F.when(F.col("_dropped").isNull(), F.array_join("lines", "\n")).otherwise(F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n"))
+    columns = [kept.alias(text) if c == text else F.col("row").getField(c).alias(c) for c in df.columns if c not in ("n_lines", "n_dropped")]
+    return joined.select(*columns, F.size("lines").cast("long").alias("n_lines"), F.size(gone).cast("long").alias("n_dropped"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

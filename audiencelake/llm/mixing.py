@@ -4,12 +4,15 @@ Each source has a target size, so each of its documents should be taken
 ``target / source size`` times: a whole number of times, plus a fraction that
 has to be rounded. Pivotal rounding pairs two fractional documents and moves
 words from one to the other, at random but fair, until one of them is whole.
-The words of the pair stay the same, so a source misses its target by at most
-half a document, and every other document keeps its expected number of copies.
+The words of the pair stay the same, and so does each document's expected number
+of copies, until the last document of a source.
 
 Pairs are formed inside blocks of bounded size. A block leaves at most one
 fractional document; these meet in the blocks of the next round, as in a
 reduction tree, until each source has one left, which is rounded to the nearer number.
+
+That last document can be a long one. What its rounding adds or takes away is
+evened out by a few shorter documents of the source, each taken once more or less.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import random
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencelake.llm.common import WHITE_CLASS, read_table, written
@@ -31,6 +34,8 @@ WEIGHTS = (3.0, 1.0, 2.0)
 BUDGET = 1.5
 #: No source, and so no document, is taken more often than this.
 MOST = 2.0
+#: Documents of each size class (a power of two) that may even out what rounding a source's last document leaves.
+SPARE = 64
 #: Documents of a block on average.
 BLOCK = 5_000
 SEED = 17
@@ -96,7 +101,7 @@ def copies_to_take(docs: DataFrame, targets: DataFrame, seed: int = SEED, block:
     id and copies. The same input and seed give the same copies.
     """
     def round_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        # From large to small, so that what is left over is small.
+        # A fixed order, so that reruns agree.
         rows = rows.sort_values(["size", "id"], ascending=False, ignore_index=True)
         return rows.assign(part=round_pairs(rows["size"].tolist(), rows["part"].tolist(), _seeded(seed, *map(str, key))))
 
@@ -118,6 +123,36 @@ def copies_to_take(docs: DataFrame, targets: DataFrame, seed: int = SEED, block:
     return reduce(DataFrame.unionByName, done).select("id", (F.col("whole") + F.col("part")).cast("long").alias("copies"))
 
 
+def even_out(size: list[int], copies: list[int], missing: float, most: float = MOST) -> list[int]:
+    """Change copies by one, from large documents to small, while that brings ``missing`` words nearer to 0."""
+    out = list(copies)
+    for i in sorted(range(len(size)), key=lambda i: -size[i]):
+        step = 1 if missing > 0 else -1
+        if 0 <= out[i] + step <= most and abs(missing - step * size[i]) < abs(missing):
+            out[i] += step
+            missing -= step * size[i]
+    return out
+
+
+def _evened_out(mix: DataFrame, most: float, seed: int) -> DataFrame:
+    """(id, copies) of the documents that change so that their source comes nearer to its target.
+
+    ``mix`` has id, source, size, target and copies. A source lends a bounded
+    number of documents: up to ``SPARE`` of each size class, drawn by hash.
+    """
+    missing = mix.groupBy("source").agg((F.max("target") - F.sum(F.col("size") * F.col("copies"))).alias("missing")).withColumnRenamed("source", "_source")
+    drawn = Window.partitionBy("source", F.floor(F.log2("size"))).orderBy(F.xxhash64("id", F.lit(seed)), "id")
+    spare = mix.where("size > 0 AND id IS NOT NULL").withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= SPARE)
+
+    def change(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["size", "place", "id"], ascending=False, ignore_index=True)
+        copies = pd.Series(even_out(rows["size"].tolist(), rows["copies"].tolist(), rows["missing"].iloc[0], most))
+        return rows.assign(copies=copies).loc[copies != rows["copies"], ["id", "copies"]]
+
+    joined = spare.join(missing, F.col("source").eqNullSafe(F.col("_source"))).select("id", "source", "size", "place", "copies", "missing")
+    return joined.groupBy("source").applyInPandas(change, mix.select("id", "copies").schema)
+
+
 def mix_sources(df: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET, most: float = MOST, seed: int = SEED) -> DataFrame:
     """Decide how often each document enters a mix in which sources have given weights.
 
@@ -132,10 +167,15 @@ def mix_sources(df: DataFrame, id_col: str = "doc_id", text: str = "text", sourc
     targets = source_targets({s: n for s, (n, _) in totals.items()}, weights, budget, most)
     rows = [(s, n, docs_, targets[s], targets[s] / n if n else 0.0) for s, (n, docs_) in totals.items()]
     table = df.sparkSession.createDataFrame(rows, "source string, source_size long, docs long, target double, times double")
-    taken = copies_to_take(docs.where("size > 0"), table.select("source", "docs", "times"), seed)
+    taken = copies_to_take(docs.where("size > 0 AND id IS NOT NULL"), table.select("source", "docs", "times"), seed)
     known = docs.join(F.broadcast(table.select(F.col("source").alias("_source"), "source_size", "target")), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     out = known.join(taken.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")), "left")
-    return out.select(F.col("id").alias(id_col), F.col("source").alias(source), "size", "source_size", "target", F.coalesce("copies", F.lit(0)).alias("copies"))
+    # The document without an id, of which there is one at most, is rounded on its own.
+    alone = F.when(F.col("id").isNull() & (F.col("size") > 0), F.round(F.col("target") / F.nullif("source_size", F.lit(0))))
+    out = written(out.select("id", "source", "size", "source_size", "target", F.coalesce("copies", alone, F.lit(0)).cast("long").alias("copies")), "mix-rounded")
+    changed = _evened_out(out, most, seed).select(F.col("id").alias("_id"), F.col("copies").alias("_copies"))
+    out = out.join(changed, F.col("id").eqNullSafe(F.col("_id")), "left")
+    return out.select(F.col("id").alias(id_col), F.col("source").alias(source), "size", "source_size", "target", F.coalesce("_copies", "copies").alias("copies"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,10 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a document only while ``low <= measure <= high``; ``measure`` is SQL over the measured columns."""
+    """Keep a document only while ``low <= measure <= high``; ``measure`` is SQL over the measured columns.
+
+    Divide with ``try_divide``, so that a document without words has no value instead of stopping the job.
+    """
 
     name: str
     measure: str
@@ -32,11 +35,11 @@ class Rule:
 #: The measures of a document without words are NULL, and a NULL measure fails no rule; the length rule drops it.
 RULES = (
     Rule("length", "n_words", low=50),
-    Rule("repeated_words", "100 * n_repeat_words / n_words", high=50),
-    Rule("word_length", "word_chars / n_words", low=2, high=15),
-    Rule("symbols", "n_symbols / n_words", high=0.1),
-    Rule("stop_words", "n_stop_words / n_words", low=0.03),
-    Rule("repeated_lines", "n_dup_lines / n_lines", high=0.4),
+    Rule("repeated_words", "try_divide(100 * n_repeat_words, n_words)", high=50),
+    Rule("word_length", "try_divide(word_chars, n_words)", low=2, high=15),
+    Rule("symbols", "try_divide(n_symbols, n_words)", high=0.1),
+    Rule("stop_words", "try_divide(n_stop_words, n_words)", low=0.03),
+    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", high=0.4),
 )
 
 
@@ -48,8 +51,10 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
     (words inside a three-word window that occurs twice or more). NULL text
     counts as empty, and every count is then 0.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
+    # The caller's columns travel as one, so that none of their names can clash.
     taken = df.columns
+    df = df.select(F.struct(*[F.col(f"`{c}`") for c in taken]).alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    whole = F.col("_text")
     df = df.withColumns({
         "_words": F.filter(F.split(whole, f"{WHITE_CLASS}+"), lambda w: w != ""),
         "_lines": F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != ""),
@@ -67,7 +72,7 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
     df = df.withColumn("_windows", _sorted_windows(F.col("_hashes")))
     df = df.withColumn("n_repeat_words", _covered(F.col("_windows")).cast("long"))
     counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words"]
-    return df.select(*[F.col(f"`{c}`") for c in taken if c not in counts], *counts)
+    return df.select(*[F.col("_row").getField(c).alias(c) for c in taken if c not in counts], *counts)
 
 
 def _sorted_windows(words: Column) -> Column:
@@ -90,7 +95,7 @@ def failures(rules: tuple[Rule, ...] = RULES) -> Column:
     """The names of the rules that a measured document breaks, as one expression."""
     broken = []
     for r in rules:
-        value = F.expr(f"double({r.measure.replace('/ n_words', '/ nullif(n_words, 0)').replace('/ n_lines', '/ nullif(n_lines, 0)')})")
+        value = F.expr(f"double({r.measure})")
         broken.append(F.when((value < r.low) | (value > r.high), F.lit(r.name)))
     return F.filter(F.array(*broken), lambda x: x.isNotNull())
 

@@ -77,8 +77,10 @@ class Novelty:
 
 
 def _goes_on(text: str, lines: list[re.Match], m: re.Match) -> bool:
-    """Whether ``m`` is the next line of a value wrapped into lines of one length, of which only the last may be shorter."""
+    """Whether ``m`` is the next part of a value: after a full stop, as in signed tokens, or the next of lines of one length, of which only the last may be shorter."""
     width, last = len(lines[0].group()), lines[-1]
+    if text[last.end():m.start()] == ".":
+        return True
     return width >= LINE and len(last.group()) == width >= len(m.group()) and LINE_BREAK.fullmatch(text, last.end(), m.start()) is not None
 
 
@@ -87,8 +89,9 @@ def find_secrets(text: str, novelty: Novelty, least: float = NOVELTY) -> list[tu
 
     Pattern matches are leftmost and do not overlap others of their kind.
     A novel span is reported where no pattern has found anything. A value that is
-    wrapped into lines of one length, such as a key block, is followed to its last
-    line, and each line is a span.
+    wrapped into lines of one length, such as a key block, or that has several
+    parts with full stops between them, is followed to its end; each line or part
+    is a span.
     """
     found = []
     for kind, pattern, group, length in PATTERNS:
