@@ -33,15 +33,22 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id. Of rows that repeat an id and its text, one stays.
+
+    Rows without an id all stay.
+    """
     groups = near_duplicates.near_duplicates(docs).where("doc_id != component_id")
-    return docs.join(groups.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(groups.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("_rows")).where("_rows > 1 AND doc_id IS NOT NULL").select("doc_id")
+    again = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(again)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; a document taken twice has two rows."""
-    taken = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    taken = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
+    joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
