@@ -64,9 +64,11 @@ def approx_pageviews_quantiles(visits: DataFrame, quantiles=QUANTILES, accuracy:
 def approx_segment_size(profiles: DataFrame, requests: DataFrame, lg_config_k: int = SEGMENT_LG_K, broadcast_rows: int = 100_000) -> DataFrame:
     """Estimated segment size per request, from one HLL sketch for each segment.
 
-    A profile row is counted for a request when it has the country, the gender
-    and a recent visit of the site itself. Nothing is intersected afterwards, so
-    the error stays a few percent however small the segment is.
+    A user belongs to a segment when their rows together have the country, the
+    gender and a recent visit of the site. Most users have one row, which decides
+    at once; for users with several, the countries and genders of all their rows
+    are looked up. Nothing is intersected between sketches, so the error stays a
+    few percent however small the segment is.
     """
     wanted = broadcast_if_small(
         requests.select(
@@ -75,12 +77,16 @@ def approx_segment_size(profiles: DataFrame, requests: DataFrame, lg_config_k: i
         ),
         broadcast_rows,
     )
-    visits = profiles.select("dmpId", "countries", "countrySeenTime", "genders", "siteIds", F.explode("siteSeenTime").alias("site", "day"))
-    members = visits.join(wanted, (F.col("site") == F.col("r_site")) & (F.col("day") >= F.col("r_min_day"))).where(
-        F.map_contains_key("siteIds", F.col("site"))
-        & F.map_contains_key("countries", F.col("r_country"))
-        & F.map_contains_key("countrySeenTime", F.col("r_country"))
-        & F.map_contains_key("genders", F.col("r_gender"))
-    )
+    countries = F.array_intersect(F.map_keys("countries"), F.map_keys("countrySeenTime"))
+    rows = profiles.select("dmpId", F.coalesce(countries, F.array().cast("array<string>")).alias("own_countries"), F.coalesce(F.map_keys("genders"), F.array().cast("array<int>")).alias("own_genders"), "siteIds", "siteSeenTime")
+    visits = rows.select("dmpId", "own_countries", "own_genders", "siteIds", F.explode("siteSeenTime").alias("site", "day"))
+    visitors = visits.join(wanted, (F.col("site") == F.col("r_site")) & (F.col("day") >= F.col("r_min_day"))).where(F.map_contains_key("siteIds", F.col("site")))
+    fits = F.array_contains("own_countries", F.col("r_country")) & F.array_contains("own_genders", F.col("r_gender"))
+    several = rows.groupBy("dmpId").agg(
+        F.count("*").alias("rows"), F.flatten(F.collect_set("own_countries")).alias("all_countries"), F.flatten(F.collect_set("own_genders")).alias("all_genders")
+    ).where("rows > 1")
+    joined = visitors.where(~fits).select("request_id", "dmpId", "r_country", "r_gender").join(several, "dmpId")
+    members = visitors.where(fits).select("request_id", "dmpId").unionByName(
+        joined.where(F.array_contains("all_countries", F.col("r_country")) & F.array_contains("all_genders", F.col("r_gender"))).select("request_id", "dmpId"))
     sizes = members.groupBy("request_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("dmpId", lg_config_k)).cast("double").alias("users_estimate"))
     return requests.select("request_id").join(sizes, "request_id", "left").select("request_id", F.coalesce("users_estimate", F.lit(0.0)).alias("users_estimate"))

@@ -7,10 +7,12 @@ the published stat tables would hold them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from audiencelake.operators import queries as Q
 from audiencelake.operators.stats import ProfileStats, stat_table
+from audiencelake.operators.user_index import Condition, build_index, count_users, has
 from audiencelake.session import run_dir
 from audiencelake.sources.tables import read_lifetime, read_table
 
@@ -86,6 +88,31 @@ gender_stat = _stat("gender_stat")
 yob_stat = _stat("yob_stat")
 
 
+def planner_questions(requests: list[Row]) -> dict[str, Condition]:
+    """Four combinations for each stored request, some of them with the attributes of the request after it."""
+    out = {}
+    for r, after in zip(requests, requests[1:] + requests[:1], strict=True):
+        c, g, s = has("country", r["country"]), has("gender", r["gender"]), has("site", r["siteId"])
+        c2, s2 = has("country", after["country"]), has("site", after["siteId"])
+        combined = {"any": c | g | s, "without_site": c & g & ~s, "outside": ~(c | s), "nested": (c | s) & ~(c2 & (g | s2))}
+        out |= {f"{r['request_id']} {name}": question for name, question in combined.items()}
+    return out
+
+
+def audience_combinations(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Exact sizes of free combinations of attributes: four for each stored request.
+
+    The index of all users is written to ``index_path``. Later questions need only
+    that: ``count_users(spark.read.parquet(index_path), {"name": has("city", "Vilnius") & ~has("site", 37)})``.
+    """
+    path = index_path or run_dir(spark, "user_index")
+    build_index(read_lifetime(spark, data_dir)).write.parquet(path)
+    requests = read_table(spark, data_dir, "segment_requests").orderBy("request_id").collect()
+    sizes = count_users(spark.read.parquet(path), planner_questions(requests))
+    name = F.split("question", " ")
+    return sizes.select(name[0].cast("long").alias("request_id"), name[1].alias("question"), "users")
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # stating what each query returns, written straight from the stat-row rules.
 
@@ -165,3 +192,24 @@ LEFT JOIN site_stat s ON s.siteId = r.siteId AND s.seenTime >= r.as_of_day - r.l
   AND EXISTS (SELECT 1 FROM gender_stat g WHERE g.dmpId = s.dmpId AND g.gender = r.gender)
 GROUP BY r.request_id
 """
+
+AUDIENCE_COMBINATIONS_SQL = STAT_ROWS_SQL + """
+, asked AS (
+  SELECT *, coalesce(lead(country) OVER w, first(country) OVER w) AS country2, coalesce(lead(siteId) OVER w, first(siteId) OVER w) AS site2
+  FROM segment_requests WINDOW w AS (ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+), known AS (
+  SELECT u.dmpId,
+    (SELECT coalesce(list(country), []) FROM country_stat c WHERE c.dmpId = u.dmpId) AS countries,
+    (SELECT coalesce(list(gender), []) FROM gender_stat g WHERE g.dmpId = u.dmpId) AS genders,
+    (SELECT coalesce(list(siteId), []) FROM site_stat s WHERE s.dmpId = u.dmpId) AS sites
+  FROM (SELECT DISTINCT dmpId FROM lifetime_profiles) u
+), held AS (
+  SELECT request_id, list_contains(countries, country) AS c, list_contains(genders, gender) AS g, list_contains(sites, siteId) AS s,
+    list_contains(countries, country2) AS c2, list_contains(sites, site2) AS s2
+  FROM asked, known
+)
+SELECT request_id, question, CAST(count(*) FILTER (holds) AS BIGINT) AS users FROM (
+  SELECT request_id, unnest(['any', 'without_site', 'outside', 'nested']) AS question,
+    unnest([c OR g OR s, c AND g AND NOT s, NOT (c OR s), (c OR s) AND NOT (c2 AND (g OR s2))]) AS holds FROM held
+) GROUP BY ALL
+"""

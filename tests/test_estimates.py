@@ -100,3 +100,16 @@ def test_segment_estimates_stay_close_for_small_segments_of_a_large_population(s
     assert got.pop(9) == 0
     for k, n in sizes.items():
         assert abs(got[k] - n) <= 0.1 * n
+
+
+def test_segment_estimates_count_users_whose_facts_stand_in_several_rows(spark):
+    """500 made-up users with the country in one stored row, the gender in another and the site in a third; 300 lack the gender."""
+    def part(rows, country, gender, site):
+        return rows.select(
+            F.concat(F.lit("u"), "id").alias("dmpId"), F.expr(f"map('{country}', 1)").alias("countries"), F.expr(f"map('{country}', 20410)").alias("countrySeenTime"),
+            F.expr(f"map({gender}, 1)").alias("genders"), F.expr(f"map({site}, 1)").alias("siteIds"), F.expr(f"map({site}, 20410)").alias("siteSeenTime"))
+
+    users = spark.range(500)
+    profiles = part(users, "LT", 1, 8).unionByName(part(users, "PL", 2, 8)).unionByName(part(users, "PL", 1, 7)).unionByName(part(spark.range(500, 800), "LT", 1, 7))
+    requests = spark.createDataFrame([(1, "LT", 2, 7, 20420, 30)], "request_id long, country string, gender int, siteId int, as_of_day int, lookback_days int")
+    assert abs(S.approx_segment_size(profiles, requests).first()["users_estimate"] - 500) <= 50
