@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from audiencelake.operators import privacy
 from audiencelake.operators import queries as Q
 from audiencelake.operators.stats import ProfileStats, stat_table
 from audiencelake.operators.user_index import Condition, build_index, count_users, has
@@ -113,6 +114,20 @@ def audience_combinations(spark: SparkSession, data_dir: str, index_path: str |
     return sizes.select(name[0].cast("long").alias("request_id"), name[1].alias("question"), "users")
 
 
+def private_audience_sizes(spark: SparkSession, data_dir: str, budget: float = 10.0, price: float = 0.1, record: str | None = None, out_path: str | None = None) -> DataFrame:
+    """Noisy segment sizes for partners, as long as the privacy budget lasts.
+
+    ``record`` is the folder with questions, answers and prices of earlier runs. The
+    record with this run's answers is written to ``out_path``; pass that next time.
+    """
+    requests = read_table(spark, data_dir, "segment_requests")
+    known = spark.read.schema(privacy.RECORD).parquet(record) if record else spark.createDataFrame([], privacy.RECORD)
+    new = privacy.answer_new(_stats(spark, data_dir), requests, known, budget, price)
+    path = out_path or run_dir(spark, "privacy_record")
+    known.unionByName(spark.createDataFrame(new, privacy.RECORD)).write.parquet(path)
+    return privacy.answers(requests, spark.read.schema(privacy.RECORD).parquet(path))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # stating what each query returns, written straight from the stat-row rules.
 
