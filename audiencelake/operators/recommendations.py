@@ -60,13 +60,25 @@ def site_vectors(pairs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
 def _orthogonal(sites: DataFrame) -> DataFrame:
     """Turn the directions so that they stand at right angles and have length one. Only their products meet on the driver."""
-    names = _columns("v")
-    products = sites.agg(*[F.sum(F.col(a) * F.col(b)) for a in names for b in names]).first()
-    lengths, turned = np.linalg.eigh(np.array([p or 0.0 for p in products]).reshape(SIZE, SIZE))
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((SIZE, SIZE))
+        for batch in batches:
+            total += batch.to_numpy().T @ batch.to_numpy()
+        yield pd.DataFrame({"at": np.arange(SIZE**2), "product": total.ravel()})
+
+    names, found = _columns("v"), np.zeros(SIZE**2)
+    for at, product in sites.select(*names).mapInPandas(products, "at int, product double").groupBy("at").agg(F.sum("product")).collect():
+        found[at] = product
+    lengths, turned = np.linalg.eigh(found.reshape(SIZE, SIZE))
     # Tables with few users or sites have fewer directions; the others stay empty.
-    scale = np.where(lengths > 1e-9 * max(lengths.max(), 1e-30), 1 / np.sqrt(np.maximum(lengths, 1e-30)), 0.0)
-    new = turned * scale
-    return sites.select("siteId", *[sum((F.col(a) * float(new[i, k]) for i, a in enumerate(names)), F.lit(0.0)).alias(c) for k, c in enumerate(names)])
+    new = turned * np.where(lengths > 1e-9 * max(lengths.max(), 1e-30), 1 / np.sqrt(np.maximum(lengths, 1e-30)), 0.0)
+
+    def turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.concat([batch[["siteId"]], pd.DataFrame(batch[names].to_numpy() @ new, columns=names, index=batch.index)], axis=1)
+
+    return sites.mapInPandas(turn, sites.schema)
 
 
 def _guided(pairs: DataFrame, guides: int) -> DataFrame:
