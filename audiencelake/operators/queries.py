@@ -92,13 +92,13 @@ def non_visitors_window(stats, site_id: int, min_day: int) -> DataFrame:
     return bits.where(F.col("_bits") == 1).agg(F.count(F.lit(1)).alias("users"))
 
 
-def segment_size_batch(stats, requests: DataFrame, broadcast_rows: int = 100_000) -> DataFrame:
-    """Segment size for every request row (request_id, country, gender, siteId, as_of_day, lookback_days).
+def segment_members_batch(stats, requests: DataFrame, broadcast_rows: int = 100_000) -> DataFrame:
+    """(request_id, dmpId) for every request row (request_id, country, gender, siteId, as_of_day, lookback_days); pairs may repeat.
 
     Site rows meet the requests in a hash join on siteId (the request table is
     broadcast only after its size is checked), giving candidate (request, user)
     pairs. Country and gender facts are then checked with semi joins on
-    (user, key), and users are counted per request. Requests nobody matches get 0.
+    (user, key).
     """
     req = requests.select(
         "request_id",
@@ -115,7 +115,12 @@ def segment_size_batch(stats, requests: DataFrame, broadcast_rows: int = 100_000
     countries = stats.table("country_stat").select("dmpId", F.col("country").alias("r_country")).distinct()
     genders = stats.table("gender_stat").select("dmpId", F.col("gender").alias("r_gender")).distinct()
     members = cand.join(countries, ["dmpId", "r_country"], "left_semi").join(genders, ["dmpId", "r_gender"], "left_semi")
-    counts = members.groupBy("request_id").agg(F.count_distinct("dmpId").alias("users"))
+    return members.select("request_id", "dmpId")
+
+
+def segment_size_batch(stats, requests: DataFrame, broadcast_rows: int = 100_000) -> DataFrame:
+    """Users of every request's segment; requests nobody matches get 0."""
+    counts = segment_members_batch(stats, requests, broadcast_rows).groupBy("request_id").agg(F.count_distinct("dmpId").alias("users"))
     return (
         requests.select("request_id")
         .join(counts, "request_id", "left")

@@ -1,11 +1,17 @@
 """Held-out quality of the inference jobs and properties of the audience-extension jobs."""
 
+from collections import Counter, defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
 from audiencelake.functions.validation import valid_visits
 from audiencelake.operators import models as M
+from audiencelake.operators import queries as Q
+from audiencelake.operators.stats import ProfileStats
 from audiencelake.plans import models as PM
-from audiencelake.sources.tables import read_lifetime, read_visit_log
+from audiencelake.sources.tables import read_lifetime, read_table, read_visit_log
+from oracle import assert_same
 
 
 def test_gender_cross_fitted_accuracy(spark, sf001):
@@ -43,9 +49,29 @@ def test_clusters_cover_every_user_once(spark, odd):
 
 
 def test_lookalike_excludes_seed_and_ranks(spark, sf001):
-    rows = PM.lookalike_audience(spark, sf001, n=20).collect()
-    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
-    assert all(rows[i]["score"] >= rows[i + 1]["score"] for i in range(len(rows) - 1))
+    """Every request with members has its own lookalikes; scores equal a plain computation."""
+    profiles = read_lifetime(spark, sf001)
+    seeds, held = defaultdict(set), defaultdict(set)
+    for request, user in Q.segment_members_batch(ProfileStats(profiles), read_table(spark, sf001, "segment_requests")).collect():
+        seeds[request].add(user)
+    for r in profiles.select("dmpId", "siteIds", "keywords").collect():
+        held[r["dmpId"]] |= {("s", k) for k in r["siteIds"] or {}} | {("k", k) for k in r["keywords"] or {}}
+    rows = defaultdict(list)
+    for r in PM.lookalike_audience(spark, sf001, n=20).orderBy("request_id", "rank").collect():
+        rows[r["request_id"]].append(r)
+    assert rows.keys() == seeds.keys()
+    for request, users in list(seeds.items())[::20]:
+        share = Counter(t for u in users for t in held[u])
+        plain = sorted((sum(share[t] for t in tokens) / len(users) / len(tokens) ** 0.5 for u, tokens in held.items() if tokens and u not in users), reverse=True)[:20]
+        assert [r["rank"] for r in rows[request]] == list(range(1, 21)) and not users & {r["dmpId"] for r in rows[request]}
+        assert [r["score"] for r in rows[request]] == pytest.approx(plain, rel=1e-5)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_segment_changes_and_insights_equal_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(PM.segment_changes(spark, data_dir), data_dir, PM.SEGMENT_CHANGES_SQL)
+    assert_same(PM.segment_insights(spark, data_dir), data_dir, PM.SEGMENT_INSIGHTS_SQL)
 
 
 def test_yob_is_predicted_only_where_it_beats_the_majority_band(spark, sf001):
