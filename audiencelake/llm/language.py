@@ -8,7 +8,6 @@ probabilities of all of them, so that no single cut decides.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +20,8 @@ from audiencelake.llm.pieces import Pieces, by_length, default_vocabulary, in_pa
 
 #: Labelled texts of each language that a model learns from, on average.
 TRAINING_ROWS = 400
-#: Characters that count as part of a word in patterns but are no letters, such as fractions and circled numbers.
-OTHER_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 #: Runs of letters; longer ones are scored in parts, which keeps sums within the range of a double.
-LETTERS = re.compile(rf"[^\W\d_{OTHER_NUMBERS}]{{1,40}}")
+LETTERS = re.compile(r"[^\W\d_]{1,40}")
 #: A piece's probability is multiplied by this for each of its letters, so that no product of 41 letters falls out of the range of a double.
 LIFT = 1e7
 UNKNOWN = "und"
@@ -33,7 +30,12 @@ SMOOTHING = 0.5
 
 
 def letter_words(text: str | None) -> list[str]:
-    return LETTERS.findall((text or "").lower())
+    text = (text or "").lower()
+    words = LETTERS.findall(text)
+    if not text.isascii() and not all(map(str.isalpha, words)):
+        # Fractions, circled numbers and the like belong to words in patterns, but are no letters.
+        words = LETTERS.findall("".join([c if c.isalpha() or not c.isalnum() else " " for c in text]))
+    return words
 
 
 class LanguageModel:
