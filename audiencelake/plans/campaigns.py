@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencelake.functions.validation import valid_visits
-from audiencelake.operators import campaigns, recommendations
+from audiencelake.operators import campaigns, forecasts, recommendations
 from audiencelake.operators.analytics import in_range
 from audiencelake.sources.tables import read_table
 
@@ -23,3 +23,8 @@ def return_prediction(spark: SparkSession, data_dir: str, last_day: int = 20462)
 def user_site_recommendations(spark: SparkSession, data_dir: str, last_day: int = 20462, n: int = 10) -> DataFrame:
     """Per user the ``n`` sites to show next, learned from all visits up to ``last_day``."""
     return recommendations.recommend_sites(in_range(valid_visits(read_table(spark, data_dir, "visit_log")), None, last_day), n)
+
+
+def site_traffic_forecast(spark: SparkSession, data_dir: str, last_day: int = 20462) -> DataFrame:
+    """The visits to expect on each site in the week after ``last_day``, to book campaigns against."""
+    return forecasts.expected_site_visits(valid_visits(read_table(spark, data_dir, "visit_log")), last_day)
