@@ -12,7 +12,10 @@
    lists, not with the pairs in them.
 4. Inside a group, the k smallest values of the union of two sketches estimate
    the similarity. Classes that may be similar are then compared on their full
-   sets. A large group is dealt into blocks, and each pair of blocks is a task.
+   sets. A large group is dealt into blocks, each with the group's smallest class.
+   What is linked to that class, at once or through others, is the core of the
+   group and needs no more comparisons with itself. Only the rest is compared
+   with all blocks, so a large group of near copies takes about one row for each.
 5. Confirmed links make up the components.
 """
 
@@ -23,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencelake.llm.common import read_table, written
@@ -40,6 +43,8 @@ MARGIN = 6.0
 COUNTERS = 1 << 16
 #: Classes in a block of a group.
 BLOCK = 1_000
+#: Shingles in a block of a group, as full sets are compared in memory.
+BLOCK_SHINGLES = 5_000_000
 
 
 def least_overlap(taken: np.ndarray, size: np.ndarray, share: float) -> np.ndarray:
@@ -81,7 +86,7 @@ def _frequencies(classes: DataFrame) -> np.ndarray:
 
 
 def _rare_values(classes: DataFrame, share: float) -> DataFrame:
-    """(value, id): for each class its rarest values, as many as a similar class cannot miss."""
+    """(value, id, n_shingles): for each class its rarest values, as many as a similar class cannot miss."""
     frequency = classes.sparkSession.sparkContext.broadcast(_frequencies(classes))
 
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,26 +97,52 @@ def _rare_values(classes: DataFrame, share: float) -> DataFrame:
             order = np.lexsort((values, frequency.value[_counter(values)], owner))
             rank = np.arange(len(values)) - np.repeat(np.cumsum(taken) - taken, taken)
             first = order[rank < (taken - least_overlap(taken, batch["n_shingles"].to_numpy(), share) + 1)[owner]]
-            yield pd.DataFrame({"value": values[first].view(np.int64), "id": batch["id"].to_numpy()[owner[first]]})
+            of = owner[first]
+            yield pd.DataFrame({"value": values[first].view(np.int64), "id": batch["id"].to_numpy()[of], "n_shingles": batch["n_shingles"].to_numpy()[of]})
 
-    return classes.select("id", "n_shingles", "sketch").mapInPandas(pick, f"value long, id {classes.schema['id'].dataType.simpleString()}")
+    return classes.select("id", "n_shingles", "sketch").mapInPandas(pick, f"value long, id {classes.schema['id'].dataType.simpleString()}, n_shingles long")
 
 
 def _groups(classes: DataFrame, share: float) -> DataFrame:
-    """(name, id): the classes of all inverted lists with that smallest class, itself included."""
+    """(name, id, n_shingles): the classes of all inverted lists with that smallest class, itself included."""
     rare = written(_rare_values(classes, share), "sketch-values")
     lists = rare.groupBy("value").agg(F.min("id").alias("name"), F.max("id").alias("_last")).where("name != _last").select(F.col("value").alias("_value"), "name")
-    return rare.join(lists, F.col("value") == F.col("_value")).select("name", "id").distinct()
+    return rare.join(lists, F.col("value") == F.col("_value")).select("name", "id", "n_shingles").distinct()
 
 
-def _block_pairs(groups: DataFrame, block: int) -> DataFrame:
-    """Deal large groups into blocks; (name, part) is a task that holds two blocks, or the whole of a small group."""
-    sizes = groups.groupBy("name").agg(F.ceil(F.count("*") / block).alias("blocks")).withColumnRenamed("name", "_name")
-    dealt = groups.join(sizes, F.col("name") == F.col("_name")).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    # Two blocks at least, so that each task pairs different ones; these cover the pairs inside a block too.
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
-    part = F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")
-    return dealt.withColumn("other", F.explode(others)).select("name", part.alias("part"), "id")
+def _blocks(rows: Column, block: int) -> Column:
+    """How many blocks the ``rows`` of a group need."""
+    return F.ceil(F.greatest(F.count_if(rows) / block, F.sum(F.when(rows, F.col("n_shingles"))) / BLOCK_SHINGLES))
+
+
+def _single_blocks(groups: DataFrame, block: int) -> DataFrame:
+    """(name, part, label, id, blocks): each group in blocks, every one with the smallest class of the group."""
+    sizes = groups.groupBy("name").agg(_blocks(F.lit(True), block).alias("blocks"))
+    dealt = groups.join(sizes.withColumnRenamed("name", "_name"), F.col("name") == F.col("_name")).where("id != name")
+    dealt = dealt.select("name", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("part"), "id", "blocks")
+    smallest = sizes.select("name", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("part"), F.col("name").alias("id"), "blocks")
+    return dealt.unionByName(smallest).withColumn("label", F.col("id"))
+
+
+def _remaining_pairs(groups: DataFrame, components: DataFrame, block: int) -> DataFrame:
+    """(name, part, label, id): tasks that bring the rest of each large group together with its core and with itself."""
+    found = components.select(F.col("node").alias("_node"), "component")
+    core = groups.select("name").distinct().join(found, F.col("name") == F.col("_node"), "left").select(F.col("name").alias("_name"), F.coalesce("component", "name").alias("core"))
+    labelled = groups.join(found, F.col("id") == F.col("_node"), "left").withColumn("label", F.coalesce("component", "id"))
+    labelled = labelled.join(core, F.col("name") == F.col("_name")).select("name", "id", "n_shingles", "label", (F.col("label") == F.col("core")).alias("in_core"))
+    sizes = labelled.groupBy(F.col("name").alias("_name")).agg(_blocks(F.col("in_core"), block).alias("cores"), _blocks(~F.col("in_core"), block).alias("rests")).where("rests > 0")
+    dealt = labelled.join(sizes, F.col("name") == F.col("_name")).withColumn("own", F.pmod(F.xxhash64("id"), F.when(F.col("in_core"), F.col("cores")).otherwise(F.col("rests"))))
+
+    def below(n: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+
+    with_rest = F.transform(below("rests"), lambda j: F.col("own") * F.col("rests") + j)
+    with_core = F.transform(below("cores"), lambda i: i * F.col("rests") + F.col("own"))
+    # Pairs inside a block of the rest are covered wherever it meets the core.
+    others = F.filter(below("rests"), lambda j: j != F.col("own"))
+    with_others = F.transform(others, lambda j: -1 - F.least(j, "own") * F.col("rests") - F.greatest(j, "own"))
+    parts = F.when(F.col("in_core"), with_rest).otherwise(F.concat(with_core, with_others))
+    return dealt.select("name", F.explode(parts).alias("part"), "label", "id")
 
 
 def clusters(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -176,13 +207,13 @@ def are_similar(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarr
 
 
 def _candidates(groups: DataFrame, classes: DataFrame, k: int, share: float) -> DataFrame:
-    """(name, part, cluster, id): classes of a task that the estimate holds together, without those left alone."""
+    """(name, part, cluster, id): classes of a task that the estimate holds together, unless all have one label already."""
     kind = classes.schema["id"].dataType.simpleString()
 
     def estimate(rows: pd.DataFrame) -> pd.DataFrame:
         sketches = [np.frombuffer(s, np.uint64) for s in rows["sketch"]]
         rows["cluster"] = clusters(len(rows), may_be_similar(sketches, rows["n_shingles"].to_numpy(), k, share))
-        return rows.loc[rows.duplicated("cluster", keep=False), ["name", "part", "cluster", "id"]]
+        return rows.loc[rows.groupby("cluster")["label"].transform("nunique") > 1, ["name", "part", "cluster", "id"]]
 
     sketched = groups.join(classes.select(F.col("id").alias("_id"), "n_shingles", "sketch"), F.col("id") == F.col("_id")).drop("_id")
     return sketched.groupBy("name", "part").applyInPandas(estimate, f"name {kind}, part long, cluster long, id {kind}")
@@ -216,9 +247,18 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text: str = "text", w
     sketches = written(_sketches(docs, words, k), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
     classes = written(classes.select("id", "n_shingles", "sketch"), "classes")
-    groups = _block_pairs(written(_groups(classes, percent / 100), "groups"), block)
-    candidates = written(_candidates(groups, classes, k, percent / 100), "candidates")
-    components = connected_components(_links(candidates, docs, words, percent))
+    groups = written(_groups(classes, percent / 100), "groups")
+
+    def links(tasks: DataFrame) -> DataFrame:
+        return _links(written(_candidates(tasks, classes, k, percent / 100), "candidates"), docs, words, percent)
+
+    single = _single_blocks(groups, block)
+    found = written(links(single.drop("blocks")), "links")
+    components = connected_components(found)
+    large = single.where("blocks > 1").select(F.col("name").alias("_large")).distinct()
+    rest = written(_remaining_pairs(groups.join(large, F.col("name") == F.col("_large"), "left_semi"), components, block), "remaining-pairs")
+    if not rest.isEmpty():
+        components = connected_components(found.unionByName(links(rest)))
 
     members = sketches.groupBy("digest").agg(F.min("id").alias("_class")).join(components, F.col("_class") == F.col("node"), "left")
     members = members.select(F.col("digest").alias("_digest"), F.coalesce("component", "_class").alias("_component"))
