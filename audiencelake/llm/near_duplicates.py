@@ -212,8 +212,13 @@ def _candidates(groups: DataFrame, classes: DataFrame, k: int, share: float) ->
 
     def estimate(rows: pd.DataFrame) -> pd.DataFrame:
         sketches = [np.frombuffer(s, np.uint64) for s in rows["sketch"]]
-        rows["cluster"] = clusters(len(rows), may_be_similar(sketches, rows["n_shingles"].to_numpy(), k, share))
-        return rows.loc[rows.groupby("cluster")["label"].transform("nunique") > 1, ["name", "part", "cluster", "id"]]
+        cluster = clusters(len(rows), may_be_similar(sketches, rows["n_shingles"].to_numpy(), k, share))
+        label = rows["label"].to_numpy()
+        # A cluster is named by the place of its first class.
+        mixed = np.zeros(len(rows), bool)
+        mixed[cluster[label != label[cluster]]] = True
+        rows["cluster"] = cluster
+        return rows.loc[mixed[cluster], ["name", "part", "cluster", "id"]]
 
     sketched = groups.join(classes.select(F.col("id").alias("_id"), "n_shingles", "sketch"), F.col("id") == F.col("_id")).drop("_id")
     return sketched.groupBy("name", "part").applyInPandas(estimate, f"name {kind}, part long, cluster long, id {kind}")
