@@ -4,6 +4,9 @@ An id is taken for a copy of a more visited one when it lacks one of that one's
 characters, or has two neighbours of it in the wrong order. Each id is looked up
 under the few texts that such a pair has in common, so ids are never compared with
 each other, and then follows the most visited one that it may be a copy of.
+
+Both sides of every join grow with the number of users. They are always merged by
+key, so that no table of ids is gathered in Spark's driver to be broadcast.
 """
 
 from __future__ import annotations
@@ -51,14 +54,14 @@ def link_ids(visits: DataFrame) -> DataFrame:
     copies = shapes.select("shape", "visits", F.explode(F.concat(F.array("shape"), _reordered(F.col("shape")))).alias("key"))
     leaders = copied.groupBy("key").agg(F.max(F.struct("visits", "shape")).alias("leader"))
     own = F.struct("visits", "shape")
-    led = copies.join(leaders, "key", "left").groupBy("shape").agg(F.max(F.greatest(own, "leader")).getField("shape").alias("leader"))
+    led = copies.join(leaders.hint("merge"), "key", "left").groupBy("shape").agg(F.max(F.greatest(own, "leader")).getField("shape").alias("leader"))
     led = checkpointed(led)
     while True:
         # Follow the leader's own leader until all chains end at an id that leads itself.
-        further = led.join(led.select(F.col("shape").alias("leader"), F.col("leader").alias("next")), "leader")
+        further = led.join(led.select(F.col("shape").alias("leader"), F.col("leader").alias("next")).hint("merge"), "leader")
         if further.where("next != leader").isEmpty():
             break
         led = checkpointed(further.select("shape", F.col("next").alias("leader")))
     # A stored id stands for the person: the most visited of the leading shape.
     names = ids.groupBy("shape").agg(F.max(F.struct("visits", "dmpId")).getField("dmpId").alias("person_id"))
-    return ids.join(led, "shape").join(names.withColumnRenamed("shape", "leader"), "leader").select("dmpId", "person_id")
+    return ids.join(led.hint("merge"), "shape").join(names.withColumnRenamed("shape", "leader").hint("merge"), "leader").select("dmpId", "person_id")

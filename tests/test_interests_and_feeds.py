@@ -78,3 +78,11 @@ def test_linked_ids(spark):
     rows = [(i,) for ids in people for k, i in enumerate(ids) for _ in range(9 if k == 0 else 1)] + [(None,)]
     found = {r["dmpId"]: r["person_id"] for r in link_ids(spark.createDataFrame(rows, "dmpId string")).collect()}
     assert found == {i: ids[0] for ids in people for i in ids}
+
+
+def test_linked_ids_are_not_broadcast(spark):
+    """However small a join's side is, it grows with the users; Spark's driver would have to hold it."""
+    linked = link_ids(spark.createDataFrame([("user-0123456789",), ("user-012345678",)], "dmpId string"))
+    assert linked.count() == 2
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
