@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from audiencelake.functions.validation import valid_visits
 from audiencelake.operators import queries as Q
 from audiencelake.operators.merge import LATEST, SUM, combine_profiles, merge_history, merge_profiles, with_source
-from audiencelake.operators.profiles import build_profiles, build_profiles_per_day
+from audiencelake.operators.profiles import attribute_long_form, build_profiles, build_profiles_per_day
 from audiencelake.operators.stats import ProfileStats
 from audiencelake.schema import VISIT_JSON_SCHEMA
-from audiencelake.sources.tables import read_daily, read_lifetime, read_visit_log
+from audiencelake.sources.tables import read_daily, read_lifetime, read_table, read_visit_log
 
 import brute
 
@@ -175,3 +175,19 @@ def test_consistency_rules_match_python(spark, odd):
             want += [(source, r["dmpId"], r.get("snapshotDay"), rule) for rule in rules(r)]
     got = [tuple(x) for x in profile_consistency_check(read_daily(spark, odd), read_lifetime(spark, odd)).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_larger_tables_make_more_tasks(spark, odd, monkeypatch):
+    """One task takes a bounded number of profiles or visits, whatever the number of shuffle partitions."""
+    rows = with_source(read_lifetime(spark, odd), read_daily(spark, odd))
+    monkeypatch.setattr("audiencelake.operators.merge.PROFILES_PER_TASK", 20)
+    plan = merge_profiles(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(dmpId#" in plan and f", {-(-rows.count() // 20)}), REPARTITION_BY_NUM" in plan
+
+
+def test_visits_are_dealt_once(spark, odd, monkeypatch):
+    visits = valid_visits(read_table(spark, odd, "visit_log"))
+    monkeypatch.setattr("audiencelake.operators.profiles.VISITS_PER_TASK", 20)
+    for built in (build_profiles_per_day(visits), attribute_long_form(visits)):
+        plan = built._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and f", {-(-visits.count() // 20)}), REPARTITION_BY_NUM" in plan
