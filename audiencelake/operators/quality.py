@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiencelake.functions.sizing import broadcast_if_small
+from audiencelake.functions.sizing import broadcast_if_small, dealt
 from audiencelake.functions.validation import BAD_GENDER, BAD_SITE, visit_problems
 from audiencelake.operators.merge import canonical_rows
+from audiencelake.operators.profiles import VISITS_PER_TASK
 from audiencelake.schema import PROFILE_COLUMNS
 
 VISIT_LOG_COLUMNS = ["dmpId", "country", "city", "gender", "yob", "keywords", "siteId", "utcDays", "log_day", "log_file"]
@@ -41,7 +42,8 @@ def late_visits_report(visit_log: DataFrame) -> DataFrame:
 
 def duplicate_visit_report(visit_log: DataFrame) -> DataFrame:
     """Per log day: all rows, distinct rows (NULL equal to NULL) and the repeats."""
-    copies = visit_log.groupBy(*VISIT_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    rows = dealt(visit_log.select(*VISIT_LOG_COLUMNS), VISIT_LOG_COLUMNS, VISITS_PER_TASK)
+    copies = rows.groupBy(*VISIT_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return (
         copies.groupBy("log_day")
         .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from audiencelake.functions.validation import valid_visits
+from audiencelake.operators import analytics, quality
 from audiencelake.operators import queries as Q
 from audiencelake.operators.merge import LATEST, SUM, combine_profiles, merge_history, merge_profiles, with_source
 from audiencelake.operators.profiles import attribute_long_form, build_profiles, build_profiles_per_day
@@ -191,3 +192,10 @@ def test_visits_are_dealt_once(spark, odd, monkeypatch):
     for built in (build_profiles_per_day(visits), attribute_long_form(visits)):
         plan = built._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1 and f", {-(-visits.count() // 20)}), REPARTITION_BY_NUM" in plan
+
+
+def test_reports_count_bounded_parts_of_the_visits(spark, odd, monkeypatch):
+    log = read_table(spark, odd, "visit_log")
+    for module, report, rows in ((analytics, analytics.keyword_reach, valid_visits(log)), (quality, quality.duplicate_visit_report, log)):
+        monkeypatch.setattr(module, "VISITS_PER_TASK", 20)
+        assert f", {-(-rows.count() // 20)}), REPARTITION_BY_NUM" in report(rows)._jdf.queryExecution().executedPlan().toString()
