@@ -26,14 +26,15 @@ def day_dir(root: str, day: int) -> str:
 def write_visit_logs(visits: DataFrame, root: str) -> None:
     """Write visit records as JSON lines, one directory per ``log_day``.
 
-    NULL fields are written as absent. A rerun replaces the directories of the
-    days it writes and leaves other days alone.
+    The files are compressed; NULL fields are written as absent. A rerun replaces
+    the directories of the days it writes and leaves other days alone.
     """
     (
         visits.select(*VISIT_FIELDS, F.col("log_day").cast("int"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "true")
+        .option("compression", "gzip")
         .partitionBy("log_day")
         .json(root)
     )

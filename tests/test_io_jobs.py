@@ -250,3 +250,9 @@ def test_partitioned_jdbc_reads_give_the_same_report(spark, odd):
     assert stats.table("site_stat").rdd.getNumPartitions() == 4
     four = sorted(map(tuple, audience_report(stats, 20420).collect()), key=repr)
     assert one == four
+
+
+def test_visit_logs_are_compressed(spark, odd, tmp_path):
+    json_logs.write_visit_logs(read_visit_log(spark, odd), str(tmp_path))
+    files = [f for f in tmp_path.rglob("part-*")]
+    assert files and all(f.name.endswith(".json.gz") for f in files)
