@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencelake.functions.sizing import tasks_for
 from audiencelake.operators.merge import (
     LATEST,
+    PROFILES_PER_TASK,
     SUM,
     combine_profiles,
     dedupe_latest_copy,
+    join_profiles,
+    merge_dealt,
     merge_history,
-    merge_profiles,
     with_source,
 )
 from audiencelake.session import run_dir
@@ -76,7 +79,8 @@ def fold_days(spark: SparkSession, lifetime: DataFrame, daily: DataFrame, root:
     First, in one job each, the lifetime rows are merged into the start state
     (version ``-1``) and every user's rows of each day still to fold are merged
     among themselves. Each day is then one join of the previous version with
-    that day's rows, written as a new version and marked in the ledger. A rerun
+    that day's rows, written as a new version and marked in the ledger. Both lie in
+    equal buckets of users, so that no day shuffles the state. A rerun
     folds only the days that are not marked. A day that arrives after a later one
     is added all the same in ``sum`` mode; in ``latest`` mode it would have to go
     below values that are already merged, so it raises an error.
@@ -93,15 +97,20 @@ def fold_days(spark: SparkSession, lifetime: DataFrame, daily: DataFrame, root:
     state_path = store.last_folded(spark, root)[1]
     if not days:
         return store.read_lifetime_at(spark, state_path)
-    days_path = run_dir(spark, "days-to-fold")
-    store.write_history(merge_profiles(rows.where(F.col("snapshotDay").isin(days)), mode, keys=("dmpId", "snapshotDay")), days_path)
-    per_day = store.read_history(spark, days_path)
+    rows = rows.where(F.col("snapshotDay").isin(days))
+    buckets = tasks_for(rows, PROFILES_PER_TASK)
+    merged = merge_dealt(rows.repartition(buckets, "dmpId"), mode, keys=("dmpId", "snapshotDay"))
+    tables = [store.write_in_buckets(merged, run_dir(spark, "days-to-fold"), buckets, "snapshotDay")]
+    state = store.read_lifetime_at(spark, state_path)
     for day in days:
-        state = store.read_lifetime_at(spark, state_path)
-        new = combine_profiles(state, per_day.where(F.col("snapshotDay") == F.lit(day)), mode)
+        # A day is far smaller than the state, so each task keeps the day's users in memory.
+        update = spark.table(tables[0]).where(F.col("snapshotDay") == F.lit(day)).hint("shuffle_hash")
         state_path = store.version_path(root, day)
-        store.write_lifetime(new, state_path)
+        tables.append(store.write_in_buckets(join_profiles(state, update, mode), state_path, buckets))
         store.record_folded(spark, root, day)
+        state = spark.table(tables[-1])
+    for table in tables:
+        spark.sql(f"DROP TABLE {table}")
     return store.read_lifetime_at(spark, state_path)
 
 

@@ -148,6 +148,17 @@ def test_merge_deals_the_profiles_once(spark, odd):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_folding_a_day_shuffles_neither_the_state_nor_the_day(spark, odd, scratch):
+    profiles = LT.merge_history(read_lifetime(spark, odd), None, "sum").repartition(4, "dmpId")
+    state, update = (store.write_in_buckets(profiles, f"{scratch}/{name}", 4) for name in ("state", "update"))
+    both = LT.join_profiles(spark.table(state), spark.table(update).hint("shuffle_hash"), "sum")
+    assert "Exchange" not in both._jdf.queryExecution().executedPlan().toString()
+    assert both.count() == profiles.count()
+    for table in (state, update):
+        spark.sql(f"DROP TABLE {table}")
+    assert store.read_lifetime_at(spark, f"{scratch}/state").count() == profiles.count()
+
+
 def test_segment_members_are_written_and_replaced(spark, odd, scratch):
     from audiencelake.plans import audience
 
