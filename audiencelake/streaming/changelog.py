@@ -1,11 +1,9 @@
-"""Exactly-once changelog sink for streaming aggregations.
-
-A streaming aggregation in ``update`` mode emits, per micro-batch, the rows
-whose value changed. ``changelog_writer`` writes each micro-batch to its own
-folder ``batch_id=<n>``; when a batch is replayed after a failure it overwrites
-the same folder, so the sink holds every batch exactly once. ``latest`` reads
-the changelog back and keeps, per key, the row of the highest batch, which is
-the aggregation's current (for closed keys, final) value.
+"""Exactly-once sink for what each micro-batch of a stream yields.
+
+``changelog_writer`` writes each micro-batch to its own folder ``batch_id=<n>``;
+when a batch is replayed after a failure it overwrites the same folder, so the
+sink holds every batch exactly once. ``added_up`` reads counts back and adds
+them up over all micro-batches.
 """
 
 from __future__ import annotations
@@ -27,8 +25,6 @@ def read_changelog(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the values of the row written by the highest batch."""
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    last = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return changes.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def added_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sums of the counts of all micro-batches."""
+    return counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in keys and c != "batch_id"])
