@@ -4,7 +4,8 @@ The model is multinomial Naive Bayes over a user's sites and keywords, built
 from plain aggregations so it trains and scores as ordinary Spark stages:
 
 * features are (kind, id) pairs with the number of the user's visits carrying
-  them, one row per user and feature;
+  them, stored as one row per user with the user's label, so that neither
+  training nor scoring joins or shuffles them;
 * users are split into ``folds`` by a hash of their id; per (feature, label,
   fold) the feature counts are summed once, and the model used for fold f is
   the total minus fold f's own counts. Every user with a label is therefore
@@ -20,38 +21,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiencelake.functions.sizing import broadcast_if_small
+from audiencelake.functions.sizing import broadcast_if_small, dealt
 from audiencelake.operators.analytics import visit_keywords
-from audiencelake.session import checkpointed
+from audiencelake.operators.profiles import VISITS_PER_TASK
+from audiencelake.session import checkpointed, run_dir
 
 SITE = 0
 KEYWORD = 1
 
 
 def user_features(visits: DataFrame) -> DataFrame:
-    """(dmpId, kind, id, cnt): visits of the user carrying each site and each keyword."""
-    sites = visits.where(F.col("siteId").isNotNull()).select("dmpId", F.lit(SITE).alias("kind"), F.col("siteId").alias("id"))
-    kws = visits.select("dmpId", F.lit(KEYWORD).alias("kind"), F.explode(visit_keywords(visits)).alias("id"))
-    return sites.unionByName(kws).groupBy("dmpId", "kind", "id").agg(F.count(F.lit(1)).alias("cnt"))
+    """(dmpId, features): per user an array of (kind, id, cnt), the visits carrying each site and each keyword."""
+    dealt_visits = dealt(visits.select("dmpId", "siteId", "keywords"), ["dmpId"], VISITS_PER_TASK)
+    site = F.array(F.struct(F.lit(SITE).alias("kind"), F.col("siteId").alias("id")))
+    keywords = F.transform(visit_keywords(visits), lambda k: F.struct(F.lit(KEYWORD).alias("kind"), k.alias("id")))
+    counts = dealt_visits.select("dmpId", F.inline(F.concat(site, keywords))).groupBy("dmpId", "kind", "id").agg(F.count(F.lit(1)).alias("cnt"))
+    # A visit without a site has a row too, so that no user is lost.
+    return counts.groupBy("dmpId").agg(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("kind", "id", "cnt"))).alias("features"))
+
+
+def labelled_users(visits: DataFrame, labels: DataFrame) -> DataFrame:
+    """(dmpId, features, label) for every user of ``visits``, stored once, as training and scoring read it several times."""
+    path = run_dir(visits.sparkSession, "labelled_users")
+    user_features(visits).join(labels, "dmpId", "left").write.parquet(path)
+    return visits.sparkSession.read.parquet(path)
 
 
 def fold_of(user: Column, folds: int) -> Column:
     return F.pmod(F.xxhash64(user), F.lit(folds)).cast("int")
 
 
-def naive_bayes_cross_fit(features: DataFrame, labels: DataFrame, users: DataFrame, classes: list[int], folds: int = 5,
-                          alpha: float = 1.0, broadcast_rows: int = 5_000_000) -> DataFrame:
-    """Per user of ``users`` (dmpId) and class c, the log prior ``lp<c>`` and log likelihood ``ll<c>``
+def naive_bayes_cross_fit(users: DataFrame, classes: list[int], folds: int = 5, alpha: float = 1.0, broadcast_rows: int = 5_000_000) -> DataFrame:
+    """Per user the label and, for every class c, the log prior ``lp<c>`` and log likelihood ``ll<c>``
     under the model of the user's fold.
 
-    ``features``: (dmpId, kind, id, cnt). ``labels``: (dmpId, label) for users
-    with a known label.
+    ``users``: one row (dmpId, features, label) per user; the label is NULL where it is not known.
     """
-    labeled = labels.withColumn("fold", fold_of(F.col("dmpId"), folds))
+    users = users.withColumn("fold", fold_of(F.col("dmpId"), folds))
+    labeled = users.where(F.col("label").isNotNull())
     # Class counts per fold, then the priors of each fold's complement.
-    prior_f = labeled.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n"))
-    # Feature counts per (feature, label, fold).
-    fc = features.join(labeled, "dmpId").groupBy("kind", "id", "label", "fold").agg(F.sum("cnt").alias("c"))
+    prior_f = checkpointed(labeled.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n")))
+    # Feature counts per (feature, label, fold): bounded by the site and keyword domains.
+    fc = checkpointed(labeled.select("label", "fold", F.inline("features")).groupBy("kind", "id", "label", "fold").agg(F.sum("cnt").alias("c")))
     all_folds = F.array(*[F.lit(i) for i in range(folds)])
     # For every feature, label and fold f: counts of all other folds.
     total = fc.groupBy("kind", "id", "label").agg(F.sum("c").alias("t"), F.map_from_entries(F.collect_list(F.struct("fold", "c"))).alias("by_fold"))
@@ -60,7 +71,7 @@ def naive_bayes_cross_fit(features: DataFrame, labels: DataFrame, users: DataFra
     ).select("kind", "id", "label", "fold", (F.col("t") - F.coalesce(F.element_at("by_fold", F.col("fold")), F.lit(0))).alias("c"))
     # Per (label, fold): total feature mass of the complement, and the vocabulary size.
     mass = comp.groupBy("label", "fold").agg(F.sum("c").alias("m"))
-    vocab = features.select("kind", "id").distinct().count()
+    vocab = users.select(F.inline("features")).select("kind", "id").distinct().count()
     prior_t = prior_f.groupBy("label").agg(F.sum("n").alias("nt"))
     priors = (
         prior_t.select("label", F.explode(all_folds).alias("fold"), "nt")
@@ -81,20 +92,18 @@ def naive_bayes_cross_fit(features: DataFrame, labels: DataFrame, users: DataFra
     model = weights.groupBy("kind", "id", "fold").pivot("label", classes).agg(F.first("w"))
     model_b = broadcast_if_small(model, broadcast_rows)
     # A feature never seen with a label in the training folds gets the smoothing weight (u* terms below).
-    scored_users = users.select("dmpId").distinct().withColumn("fold", fold_of(F.col("dmpId"), folds))
-    uf = features.join(scored_users, "dmpId").join(model_b, ["kind", "id", "fold"], "left")
-    sums = uf.groupBy("dmpId", "fold").agg(
-        *[F.sum(F.col("cnt") * F.coalesce(F.col(str(c)), F.lit(None))).alias(f"s{c}") for c in classes],
+    uf = users.select("dmpId", "fold", "label", F.inline_outer("features")).join(model_b, ["kind", "id", "fold"], "left")
+    base = uf.groupBy("dmpId", "fold", "label").agg(
+        *[F.sum(F.col("cnt") * F.col(str(c))).alias(f"s{c}") for c in classes],
         *[F.sum(F.when(F.col(str(c)).isNull(), F.col("cnt")).otherwise(F.lit(0))).alias(f"u{c}") for c in classes],
     )
-    base = scored_users.join(sums, ["dmpId", "fold"], "left")
     cols = []
     for c in classes:
-        lp = lp_b.where(F.col("label") == c).select("fold", F.col("lp").alias(f"lp{c}"), F.col("denom").alias(f"d{c}"))
+        lp = logprior.where(F.col("label") == c).select("fold", F.col("lp").alias(f"lp{c}"), F.col("denom").alias(f"d{c}"))
         base = base.join(F.broadcast(lp), "fold", "left")
         ll = F.coalesce(F.col(f"s{c}"), F.lit(0.0)) + F.coalesce(F.col(f"u{c}"), F.lit(0)) * (F.log(F.lit(alpha)) - F.log(F.col(f"d{c}")))
         cols += [F.col(f"lp{c}"), ll.alias(f"ll{c}")]
-    return base.select("dmpId", *cols)
+    return base.select("dmpId", base["label"], *cols)
 
 
 def predict(scores: DataFrame, classes: list[int], weight: float = 1.0) -> Column:
@@ -109,13 +118,6 @@ def predict(scores: DataFrame, classes: list[int], weight: float = 1.0) -> Colum
     return pred.cast("int")
 
 
-def naive_bayes_predict(features: DataFrame, labels: DataFrame, users: DataFrame, classes: list[int], folds: int = 5,
-                        alpha: float = 1.0, weight: float = 1.0) -> DataFrame:
-    """(dmpId, predicted) with cross-fitted Naive Bayes scores."""
-    scores = naive_bayes_cross_fit(features, labels, users, classes, folds, alpha)
-    return scores.select("dmpId", predict(scores, classes, weight).alias("predicted"))
-
-
 def majority_gender(visits: DataFrame) -> DataFrame:
     """(dmpId, known_gender): the gender (1 or 2) on most of the user's visits, NULL when none or tied."""
     g = visits.groupBy("dmpId").agg(
@@ -127,17 +129,10 @@ def majority_gender(visits: DataFrame) -> DataFrame:
 
 
 def gender_inference(visits: DataFrame, folds: int = 5) -> DataFrame:
-    """(dmpId, predicted_gender, known_gender) for every user of ``visits``.
-
-    The feature table is used by training and scoring alike, so it is
-    materialized once with a reliable checkpoint (in the session's shared
-    checkpoint folder), which also cuts its lineage.
-    """
-    known = majority_gender(visits)
-    feats = checkpointed(user_features(visits))
-    labels = known.where(F.col("known_gender").isNotNull()).select("dmpId", F.col("known_gender").alias("label"))
-    pred = naive_bayes_predict(feats, labels, known.select("dmpId"), [1, 2], folds)
-    return known.join(pred, "dmpId").select("dmpId", F.col("predicted").alias("predicted_gender"), "known_gender")
+    """(dmpId, predicted_gender, known_gender) for every user of ``visits``."""
+    users = labelled_users(visits, majority_gender(visits).withColumnRenamed("known_gender", "label"))
+    scores = naive_bayes_cross_fit(users, [1, 2], folds)
+    return scores.select("dmpId", predict(scores, [1, 2]).alias("predicted_gender"), F.col("label").alias("known_gender"))
 
 
 # Birth-year codes 1..199 grouped into bands of this many codes; other values
@@ -171,31 +166,24 @@ def yob_inference(visits: DataFrame, folds: int = 5) -> DataFrame:
     top = per.groupBy("dmpId").agg(F.max("n").alias("best"), F.max_by("band", "n").alias("band"))
     ties = per.join(top.select("dmpId", "best"), "dmpId").where(F.col("n") == F.col("best")).groupBy("dmpId").agg(F.count(F.lit(1)).alias("k"))
     known = top.join(ties, "dmpId").select("dmpId", F.when(F.col("k") == 1, F.col("band")).alias("label"))
-    users = visits.select("dmpId").distinct()
-    feats = checkpointed(user_features(visits))
     classes = list(range((YOB_MAX - YOB_MIN) // YOB_BAND_WIDTH + 1))
-    labels = known.where(F.col("label").isNotNull())
-    scores = checkpointed(naive_bayes_cross_fit(feats, labels, users, classes, folds))
-    weight = best_likelihood_weight(scores, labels, classes)
-    pred = scores.select("dmpId", F.when(F.lit(weight > 0), predict(scores, classes, weight)).alias("predicted"))
-    return (
-        users.join(pred, "dmpId", "left")
-        .join(known, "dmpId", "left")
-        .select("dmpId", band_label(F.col("predicted")).alias("predicted_band"), band_label(F.col("label")).alias("known_band"))
-    )
+    scores = checkpointed(naive_bayes_cross_fit(labelled_users(visits, known), classes, folds))
+    weight = best_likelihood_weight(scores, classes)
+    predicted = F.when(F.lit(weight > 0), predict(scores, classes, weight))
+    return scores.select("dmpId", band_label(predicted).alias("predicted_band"), band_label(F.col("label")).alias("known_band"))
 
 
 LIKELIHOOD_WEIGHTS = (0.0, 0.003, 0.01, 0.03, 0.1, 0.3, 1.0)
 
 
-def best_likelihood_weight(scores: DataFrame, labels: DataFrame, classes: list[int], weights=LIKELIHOOD_WEIGHTS) -> float:
+def best_likelihood_weight(scores: DataFrame, classes: list[int], weights=LIKELIHOOD_WEIGHTS) -> float:
     """The likelihood weight with the best cross-fitted accuracy on labeled users.
 
     It is 0, which always guesses the most common class, unless another weight
     is better by two standard errors. All weights are scored in one aggregation;
     only their accuracies return to the driver.
     """
-    j = scores.join(labels, "dmpId")
+    j = scores.where(F.col("label").isNotNull())
     acc = j.agg(F.count("*").alias("n"), *[F.avg((predict(j, classes, w) == F.col("label")).cast("double")).alias(f"w{i}") for i, w in enumerate(weights)]).first()
     if not acc["n"]:
         return 0.0
