@@ -73,7 +73,7 @@ def rebuild_days_job(spark: SparkSession, records: DataFrame, history_path: str,
         days = [r[0] for r in records.select("log_day").distinct().collect()]
     valid, _ = split_records(records)
     profiles = build_profiles_per_day(valid.select(*VISIT_FIELDS, "log_day"))
-    write_history(profiles, history_path)
+    write_history(profiles, history_path, by_day=True)
     for day in {int(d) for d in days} - {r[0] for r in valid.select("log_day").distinct().collect()}:
         clear_day(spark, history_path, day)
     return read_history(spark, history_path).where(F.col("snapshotDay").isin([int(d) for d in days]))

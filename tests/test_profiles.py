@@ -199,3 +199,12 @@ def test_reports_count_bounded_parts_of_the_visits(spark, odd, monkeypatch):
     for module, report, rows in ((analytics, analytics.keyword_reach, valid_visits(log)), (quality, quality.duplicate_visit_report, log)):
         monkeypatch.setattr(module, "VISITS_PER_TASK", 20)
         assert f", {-(-rows.count() // 20)}), REPARTITION_BY_NUM" in report(rows)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_task_builds_profiles_of_few_days(spark):
+    """Made-up visits of 40 users on 30 days: a task that held all days would write 30 files."""
+    rows = [(f"u{u}", "LT", None, None, None, None, None, day, day) for u in range(40) for day in range(30)]
+    visits = spark.createDataFrame(rows, "dmpId string, country string, city string, gender int, yob int, keywords array<int>, siteId int, utcDays int, log_day int")
+    built = build_profiles_per_day(visits)
+    files = built.select(F.spark_partition_id().alias("task"), "snapshotDay").distinct().count()
+    assert files <= 30 + spark.sparkContext.defaultParallelism and built.count() == 1200
