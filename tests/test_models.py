@@ -36,6 +36,13 @@ def test_majority_gender_ties_are_null(spark):
     assert known == {"a": None, "b": 2, "c": None}
 
 
+def test_features_lie_in_one_row_per_user(spark):
+    """Made-up visits; user b has neither sites nor keywords."""
+    visits = spark.createDataFrame([("a", 7, [1, 1, 2]), ("a", 7, None), ("b", None, None)], "dmpId string, siteId int, keywords array<int>")
+    got = {r["dmpId"]: sorted(map(tuple, r["features"])) for r in M.user_features(visits).collect()}
+    assert got == {"a": [(M.SITE, 7, 2), (M.KEYWORD, 1, 1), (M.KEYWORD, 2, 1)], "b": []}
+
+
 def test_yob_bands(spark):
     df = spark.createDataFrame([(1,), (20,), (21,), (199,), (1990,), (None,)], "yob int")
     got = [r[0] for r in df.select(M.band_label(M.yob_band(F.col("yob")))).collect()]
