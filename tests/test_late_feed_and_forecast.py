@@ -76,6 +76,17 @@ def test_feeds_again_corrected_and_after_a_stop(spark, scratch):
     assert take("two", second) == _expected(own + first[:1] + second, [], [])
 
 
+def test_a_feed_of_many_users_gives_the_same_profiles(spark, scratch):
+    """Made-up visits; with more users than are sent to every task, all profiles are merged anew."""
+    own, late = [_visit("a", 1, 10), _visit("b", 2, 11)], [_visit("a", 1, 10), _visit("c", 3, 11)]
+    log = spark.createDataFrame([v | {"log_file": "own"} for v in own], LOG_SCHEMA)
+    daily, lifetime = spark.createDataFrame([], DAILY_PROFILE_SCHEMA), spark.createDataFrame([], PROFILE_SCHEMA)
+    build_and_fold(spark, log, daily, lifetime, scratch)
+    fields = ("dmpId", "country", "keywords", "siteId", "utcDays")
+    lines = spark.createDataFrame([("late", i, v["log_day"], json.dumps({k: v[k] for k in fields})) for i, v in enumerate(late)], "log_file string, line_no long, log_day int, line string")
+    assert _by_user(take_in_feed(spark, lines, "late", log, lifetime, scratch, max_users=1)) == _expected(own + late, [], [])
+
+
 def test_forecast_is_better_than_repeating_the_last_week(spark, sf001):
     seen, last, coming = Counter(), Counter(), Counter()
     for site, day in valid_visits(read_table(spark, sf001, "visit_log")).where("siteId IS NOT NULL").select("siteId", "utcDays").collect():
