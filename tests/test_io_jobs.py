@@ -148,10 +148,11 @@ def test_merge_deals_the_profiles_once(spark, odd):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_folding_a_day_shuffles_neither_the_state_nor_the_day(spark, odd, scratch):
-    profiles = LT.merge_history(read_lifetime(spark, odd), None, "sum").repartition(4, "dmpId")
+@pytest.mark.parametrize("mode", ["sum", "latest"])
+def test_folding_a_day_shuffles_neither_the_state_nor_the_day(spark, odd, scratch, mode):
+    profiles = LT.merge_history(read_lifetime(spark, odd), None, mode).repartition(4, "dmpId")
     state, update = (store.write_in_buckets(profiles, f"{scratch}/{name}", 4) for name in ("state", "update"))
-    both = LT.join_profiles(spark.table(state), spark.table(update).hint("shuffle_hash"), "sum")
+    both = LT.join_profiles(spark.table(state), spark.table(update).hint("shuffle_hash"), mode)
     assert "Exchange" not in both._jdf.queryExecution().executedPlan().toString()
     assert both.count() == profiles.count()
     for table in (state, update):
