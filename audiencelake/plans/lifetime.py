@@ -11,16 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelake.functions.sizing import tasks_for
 from audiencelake.operators.merge import (
     LATEST,
-    PROFILES_PER_TASK,
     SUM,
     combine_profiles,
     dedupe_latest_copy,
     join_profiles,
     merge_dealt,
     merge_history,
+    tasks_to_merge,
     with_source,
 )
 from audiencelake.session import run_dir
@@ -98,7 +97,7 @@ def fold_days(spark: SparkSession, lifetime: DataFrame, daily: DataFrame, root:
     if not days:
         return store.read_lifetime_at(spark, state_path)
     rows = rows.where(F.col("snapshotDay").isin(days))
-    buckets = tasks_for(rows, PROFILES_PER_TASK)
+    buckets = tasks_to_merge(rows)
     merged = merge_dealt(rows.repartition(buckets, "dmpId"), mode, keys=("dmpId", "snapshotDay"))
     tables = [store.write_in_buckets(merged, run_dir(spark, "days-to-fold"), buckets, "snapshotDay")]
     state = store.read_lifetime_at(spark, state_path)

@@ -186,6 +186,14 @@ def test_larger_tables_make_more_tasks(spark, odd, monkeypatch):
     assert "hashpartitioning(dmpId#" in plan and f", {-(-rows.count() // 20)}), REPARTITION_BY_NUM" in plan
 
 
+def test_profiles_with_larger_maps_make_more_tasks(spark, odd, monkeypatch):
+    rows = with_source(read_lifetime(spark, odd), None)
+    monkeypatch.setattr("audiencelake.operators.merge.ENTRIES_PER_TASK", 20)
+    entries = sum(len(r[name] or {}) for r in rows.collect() for name in brute.MAPS)
+    plan = merge_profiles(rows)._jdf.queryExecution().executedPlan().toString()
+    assert f", {-(-entries // 20)}), REPARTITION_BY_NUM" in plan
+
+
 def test_visits_are_dealt_once(spark, odd, monkeypatch):
     visits = valid_visits(read_table(spark, odd, "visit_log"))
     monkeypatch.setattr("audiencelake.operators.profiles.VISITS_PER_TASK", 20)
