@@ -33,9 +33,10 @@ KEYWORD = 1
 def user_features(visits: DataFrame) -> DataFrame:
     """(dmpId, features): per user an array of (kind, id, cnt), the visits carrying each site and each keyword."""
     dealt_visits = dealt(visits.select("dmpId", "siteId", "keywords"), ["dmpId"], VISITS_PER_TASK)
-    site = F.array(F.struct(F.lit(SITE).alias("kind"), F.col("siteId").alias("id")))
-    keywords = F.transform(visit_keywords(visits), lambda k: F.struct(F.lit(KEYWORD).alias("kind"), k.alias("id")))
-    counts = dealt_visits.select("dmpId", F.inline(F.concat(site, keywords))).groupBy("dmpId", "kind", "id").agg(F.count(F.lit(1)).alias("cnt"))
+    # The site comes first; plain ids take far less time to list than (kind, id) pairs.
+    ids = dealt_visits.select("dmpId", F.posexplode(F.concat(F.array("siteId"), visit_keywords(visits))).alias("place", "id"))
+    kind = F.when(F.col("place") == 0, F.lit(SITE)).otherwise(F.lit(KEYWORD)).alias("kind")
+    counts = ids.select("dmpId", kind, "id").groupBy("dmpId", "kind", "id").agg(F.count(F.lit(1)).alias("cnt"))
     # A visit without a site has a row too, so that no user is lost.
     return counts.groupBy("dmpId").agg(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("kind", "id", "cnt"))).alias("features"))
 
@@ -118,14 +119,20 @@ def predict(scores: DataFrame, classes: list[int], weight: float = 1.0) -> Colum
     return pred.cast("int")
 
 
+def majority(visits: DataFrame, value: Column, classes: list[int]) -> DataFrame:
+    """(dmpId, label): the class that ``value`` has on most of the user's visits, NULL when none or tied."""
+    counts = [F.col(f"n{c}") for c in classes]
+    per_user = visits.select("dmpId", value.alias("value")).groupBy("dmpId").agg(
+        *[F.count(F.when(F.col("value") == c, F.lit(1))).alias(f"n{c}") for c in classes]
+    )
+    most = F.greatest(*counts)
+    leaders = F.array_compact(F.array(*[F.when((n == most) & (n > 0), F.lit(c)) for c, n in zip(classes, counts)]))
+    return per_user.select("dmpId", F.when(F.size(leaders) == 1, F.get(leaders, F.lit(0))).cast("int").alias("label"))
+
+
 def majority_gender(visits: DataFrame) -> DataFrame:
     """(dmpId, known_gender): the gender (1 or 2) on most of the user's visits, NULL when none or tied."""
-    g = visits.groupBy("dmpId").agg(
-        F.count(F.when(F.col("gender") == 1, F.lit(1))).alias("g1"),
-        F.count(F.when(F.col("gender") == 2, F.lit(1))).alias("g2"),
-    )
-    known = F.when(F.col("g1") > F.col("g2"), F.lit(1)).when(F.col("g2") > F.col("g1"), F.lit(2))
-    return g.select("dmpId", known.cast("int").alias("known_gender"))
+    return majority(visits, F.col("gender"), [1, 2]).withColumnRenamed("label", "known_gender")
 
 
 def gender_inference(visits: DataFrame, folds: int = 5) -> DataFrame:
@@ -161,12 +168,8 @@ def yob_inference(visits: DataFrame, folds: int = 5) -> DataFrame:
     get a band from their sites and keywords. predicted_band is NULL for all
     users when sites and keywords tell nothing about birth years.
     """
-    bands = visits.select("dmpId", yob_band(F.col("yob")).alias("band")).where(F.col("band").isNotNull())
-    per = bands.groupBy("dmpId", "band").agg(F.count(F.lit(1)).alias("n"))
-    top = per.groupBy("dmpId").agg(F.max("n").alias("best"), F.max_by("band", "n").alias("band"))
-    ties = per.join(top.select("dmpId", "best"), "dmpId").where(F.col("n") == F.col("best")).groupBy("dmpId").agg(F.count(F.lit(1)).alias("k"))
-    known = top.join(ties, "dmpId").select("dmpId", F.when(F.col("k") == 1, F.col("band")).alias("label"))
     classes = list(range((YOB_MAX - YOB_MIN) // YOB_BAND_WIDTH + 1))
+    known = majority(visits, yob_band(F.col("yob")), classes)
     scores = checkpointed(naive_bayes_cross_fit(labelled_users(visits, known), classes, folds))
     weight = best_likelihood_weight(scores, classes)
     predicted = F.when(F.lit(weight > 0), predict(scores, classes, weight))

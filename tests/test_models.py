@@ -36,6 +36,15 @@ def test_majority_gender_ties_are_null(spark):
     assert known == {"a": None, "b": 2, "c": None}
 
 
+def test_known_bands_are_counted_in_one_pass(spark):
+    """Made-up birth-year codes: user b is tied, user c has none."""
+    visits = spark.createDataFrame([("a", 5), ("a", 30), ("a", 25), ("b", 5), ("b", 30), ("c", 1990)], "dmpId string, yob int")
+    known = M.majority(visits, M.yob_band(F.col("yob")), list(range(10)))
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert dict(known.collect()) == {"a": 1, "b": None, "c": None}
+
+
 def test_features_lie_in_one_row_per_user(spark):
     """Made-up visits; user b has neither sites nor keywords."""
     visits = spark.createDataFrame([("a", 7, [1, 1, 2]), ("a", 7, None), ("b", None, None)], "dmpId string, siteId int, keywords array<int>")
